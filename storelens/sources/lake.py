@@ -69,9 +69,9 @@ class Lake:
         log.info("stored %s: %s", table, report)
         return report
 
-    def store(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a table and return it as stored."""
-        self.write(table, rows)
+    def store(self, table: str, rows: DataFrame, /, **measures: Column) -> DataFrame:
+        """Like :meth:`write`, but return the table as stored."""
+        self.write(table, rows, **measures)
         return self.spark.read.load(self.path(table), self.format, rows.schema)
 
     def record(self, entry: str, content: Report) -> None:

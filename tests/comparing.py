@@ -1,4 +1,6 @@
-"""Holding Spark results against the SQL definitions."""
+"""Comparing Spark results with the SQL definitions and with each other."""
+
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -18,15 +20,27 @@ def defined(name: str, data_dir: str) -> pa.Table:
         return database.sql(definition(name)).to_arrow_table()
 
 
-def _in_order(table: pa.Table) -> pa.Table:
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, in ascending order with nulls first."""
+    chosen = rows.select(*columns) if columns else rows
+    found = map(tuple, chosen.collect())
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def file_stamps(folder: str) -> dict[Path, int]:
+    """The files under a folder, each with the time at which it was last written."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}
+
+
+def _in_order(rows: pa.Table | DataFrame) -> pa.Table:
+    table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """The same columns, types and rows in any order, with doubles equal to nine digits."""
-    found = _in_order(actual.toArrow())
-    wanted = _in_order(expected.toArrow() if isinstance(expected, DataFrame) else expected)
+    found, wanted = _in_order(actual), _in_order(expected)
     assert found.schema.names == wanted.schema.names
     assert found.schema.types == wanted.schema.types
     assert found.num_rows == wanted.num_rows
