@@ -21,6 +21,7 @@ def size_profile(bills: DataFrame, large: int = 9) -> DataFrame:
         .when(items >= large, f"{large}+")
         .otherwise(items.cast("string"))
     )
+    format_bills = F.sum("bills").over(Window.partitionBy("format"))
     return (
         bills.groupBy("format", basket.alias("basket"))
         .agg(
@@ -32,7 +33,7 @@ def size_profile(bills: DataFrame, large: int = 9) -> DataFrame:
             "format",
             "basket",
             "bills",
-            (F.col("bills") / F.sum("bills").over(Window.partitionBy("format"))).alias("bill_share"),
+            (F.col("bills") / format_bills).alias("bill_share"),
             to_money("amount").alias("revenue"),
             F.try_divide(F.col("amount").cast("double"), "priced").alias("avg_bill_amount"),
         )

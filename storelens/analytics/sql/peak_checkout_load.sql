@@ -8,4 +8,5 @@ FROM (
     FROM silver_bills
     WHERE bill_ts IS NOT NULL
 )
-QUALIFY row_number() OVER (PARTITION BY store_id, bill_ts::DATE ORDER BY peak_bills DESC, bill_ts) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY store_id, bill_ts::DATE ORDER BY peak_bills DESC, bill_ts) = 1

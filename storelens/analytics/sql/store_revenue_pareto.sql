@@ -1,5 +1,7 @@
 WITH totals AS (
-    SELECT store_id, round(sum(@exact(bill_amount)), 2) AS earned FROM silver_bills GROUP BY store_id
+    SELECT store_id, round(sum(@exact(bill_amount)), 2) AS earned
+    FROM silver_bills
+    GROUP BY store_id
 ), ordered AS (
     SELECT *, row_number() OVER best_first AS position, sum(earned) OVER best_first AS so_far,
            sum(earned) OVER () AS chain

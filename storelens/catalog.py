@@ -6,7 +6,16 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-AREAS = ("plans", "layers", "analytics", "quality", "models", "incremental", "streaming", "rehearsal")
+AREAS = (
+    "plans",
+    "layers",
+    "analytics",
+    "quality",
+    "models",
+    "incremental",
+    "streaming",
+    "rehearsal",
+)
 
 
 def queries_in(area: str) -> dict[str, Callable[..., DataFrame]]:

@@ -24,8 +24,8 @@ def _refresh(options: argparse.Namespace) -> None:
         options.input,
         strict=options.strict,
         expected=options.expect and ExpectedCounts(*options.expect),
-        hours=TradingHours(*options.hours),
-        multiline=not options.split_files,
+        hours=TradingHours(*options.trading_hours),
+        multiline=not options.single_line,
     )
     refresh.run(resume=options.resume)
     refresh.summary().show(truncate=False)
@@ -67,8 +67,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--resume", action="store_true", help="keep the stages that the last run finished")
     add("--expect", type=int, nargs=3, metavar=("ROWS", "USABLE", "UNUSABLE"), help="Gold's counts")
     hours = TRADING_HOURS.first, TRADING_HOURS.last
-    add("--hours", type=int, nargs=2, metavar=("FIRST", "LAST"), default=hours, help="trading hours")
-    add("--split-files", action="store_true", help="read big files in parallel; no line breaks in values")
+    add("--trading-hours", type=int, nargs=2, metavar=("FIRST", "LAST"), default=hours)
+    add("--single-line", action="store_true", help="no value spans lines, so big files can split")
 
     run = commands.add_parser("run", help="run one query over Parquet feeds")
     run.set_defaults(command=_run)

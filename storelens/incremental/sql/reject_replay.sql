@@ -1,4 +1,5 @@
-SELECT bill_id, store_id, bill_ts, items, bill_amount, coalesce(reject_reason, 'accepted') AS outcome
+SELECT bill_id, store_id, bill_ts, items, bill_amount,
+       coalesce(reject_reason, 'accepted') AS outcome
 FROM judged_copies
 ANTI JOIN (
     SELECT store_id

@@ -13,5 +13,6 @@ WITH bills AS (
 )
 SELECT r.*, count(bill_id) AS bills, @money(bill_amount) AS revenue
 FROM readings r
-LEFT JOIN bills b ON b.store_id = r.store_id AND b.bill_ts::DATE = r.trade_date AND b.bill_hour = r.hour
+LEFT JOIN bills b
+    ON b.store_id = r.store_id AND b.bill_ts::DATE = r.trade_date AND b.bill_hour = r.hour
 GROUP BY ALL

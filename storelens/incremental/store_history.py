@@ -54,7 +54,7 @@ def advance_versions(history: DataFrame, snapshots: DataFrame, dates: list[date]
 
 
 class StoreHistory:
-    """The stored history. It is partitioned by ``valid_to``, so closed versions are written once."""
+    """The stored history, partitioned by ``valid_to``, so closed versions are written once."""
 
     def __init__(self, lake: Lake) -> None:
         self.table = PartitionedTable(lake, "store_history", STORE_VERSIONS, "valid_to")

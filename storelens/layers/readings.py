@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from storelens import schemas
 from storelens.functions.parsing import read_date, read_integer
 from storelens.operators.dedup import dedup_latest
+from storelens.operators.reshape import computed_once
 from storelens.rules import ERROR_CODE, OFFLINE, STORE_HOUR, TRADING_HOURS, TradingHours
 
 
@@ -70,4 +71,5 @@ def in_trading_time(hours: TradingHours = TRADING_HOURS) -> Column:
 
 def latest_readings(silver: DataFrame, hours: TradingHours = TRADING_HOURS) -> DataFrame:
     """The last word on each trading hour of each store, even if it is unusable."""
-    return dedup_latest(silver.where(in_trading_time(hours)), STORE_HOUR)
+    placeable = computed_once(silver, "trade_date", "hour").where(in_trading_time(hours))
+    return dedup_latest(placeable, STORE_HOUR)

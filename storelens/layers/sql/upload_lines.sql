@@ -1,6 +1,7 @@
 -- The header and the non-blank lines of every upload, split into unquoted fields.
 WITH files AS (
-    SELECT file_id, regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n') AS parts
+    SELECT file_id,
+           regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n') AS parts
     FROM bill_files
 ), numbered AS (
     SELECT file_id, unnest(parts) AS line, generate_subscripts(parts, 1)::INTEGER AS line_number

@@ -28,9 +28,12 @@ def dedup_latest(rows: DataFrame, keys: Columns = ("bill_id",)) -> DataFrame:
     """The most recently ingested row of each key.
 
     Rows of one load share their ingestion time, so ties go to the smallest row hash. That makes
-    the surviving values the same under any partitioning.
+    the surviving values the same under any partitioning. The hash is the widest column and
+    doesn't compress, so it crosses the shuffle as bytes rather than as hex text.
     """
-    return first_per_key(rows, keys, [F.desc("_ingested_at"), "_row_hash"])
+    packed = rows.withColumn("_row_hash", F.unhex("_row_hash"))
+    latest = first_per_key(packed, keys, [F.desc("_ingested_at"), "_row_hash"])
+    return latest.withColumn("_row_hash", F.lower(F.hex("_row_hash")))
 
 
 def supersedes(other: Column) -> Column:

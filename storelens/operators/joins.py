@@ -13,7 +13,7 @@ def lookup(
     how: str = "left",
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Equi-join skewed ``rows`` to a ``table`` that has one row per key.
+    """Equi-join skewed ``rows`` to a ``table`` that has few rows per key.
 
     There is no broadcast hint: Spark broadcasts ``table`` while it is under the size threshold.
     Beyond that, adaptive execution splits the hot keys of ``rows``, but only if the join owns

@@ -30,7 +30,8 @@ def _range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 def running_totals(rows: DataFrame, order: Sequence[Column | str], **weights: Column) -> DataFrame:
     """Accumulate non-null weights over a whole table, in an order that has no ties.
 
-    Each weight ``name`` adds ``name``, its sum through the row, and ``name_total``.
+    Each weight ``name`` adds ``name``, its sum through the row, and ``name_total``. Only the
+    blocks' totals are collected, at most one row per shuffle partition.
     """
     blocked = _range_blocks(rows, order)
     sums = blocked.groupBy("_block").agg(*[F.sum(w).alias(name) for name, w in weights.items()])
@@ -41,8 +42,8 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], **weights: Co
     for name, weight in weights.items():
         kind = sums.schema[name].dataType.simpleString()
         sizes = (per_block[block][name] if block in per_block else 0 for block in blocks)
-        starts = [str(start) for start in accumulate(sizes, initial=0)]
-        offsets = F.split(F.lit(",".join(starts)), ",").cast(f"array<{kind}>")
+        starts = list(accumulate(sizes, initial=0))
+        offsets = F.lit(starts).cast(f"array<{kind}>")
         columns[name] = offsets[F.col("_block")] + F.sum(weight).over(_so_far(["_block"], order))
         columns[f"{name}_total"] = F.lit(starts[-1]).cast(kind)
     return blocked.withColumns(columns).drop("_block")
@@ -54,6 +55,29 @@ def with_index(rows: DataFrame, order: Sequence[Column | str], name: str) -> Dat
     return counted.select(*rows.columns, (F.col("_position") - 1).alias(name))
 
 
+def with_previous(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``previous``: the ``order`` columns of the row before in the group, null for its first.
+
+    The last row of each block is copied into the next one, so that a group can span many blocks.
+    """
+    group = ["_group_hash", *groups]
+    blocked = _range_blocks(rows.withColumn("_group_hash", F.xxhash64(*groups)), [*group, *order])
+    blocks = F.lit(sorted(blocked.agg(F.collect_set("_block")).first()[0])).cast("array<int>")
+    next_block = F.get(blocks, F.array_position(blocks, F.col("_block")).cast("int"))
+    copies = (
+        blocked.groupBy("_block")
+        .agg(F.max(F.struct(*group, *order)).alias("last"))
+        .select("last.*", next_block.alias("_block"), F.lit(True).alias("_is_copy"))
+    )
+    in_order = Window.partitionBy(*group, "_block").orderBy(F.desc("_is_copy"), *order)
+    return (
+        blocked.unionByName(copies, allowMissingColumns=True)
+        .withColumn("previous", F.lag(F.struct(*order)).over(in_order))
+        .where(F.isnull("_is_copy"))
+        .select(*rows.columns, "previous")
+    )
+
+
 def _accumulate_counts(counts: DataFrame, groups: Sequence[str], order: Column) -> DataFrame:
     block = [*groups, "_block"]
     offsets = (

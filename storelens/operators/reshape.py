@@ -20,6 +20,16 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """Keep later filters from evaluating costly columns again at each mention.
+
+    A filter is pushed through a projection with the expressions copied in, but not through a
+    generator, even one that yields exactly one row.
+    """
+    others = [name for name in rows.columns if name not in names]
+    return rows.select(*others, F.inline(F.array(F.struct(*names)))).select(*rows.columns)
+
+
 def expand_counts(rows: DataFrame, count: str, number: str, chunk: int = 10_000) -> DataFrame:
     """Turn a row with a count of n into n rows, with 1 to n in the column ``number``.
 

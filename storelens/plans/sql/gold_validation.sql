@@ -6,7 +6,8 @@ WITH figures (check_name, expected, actual) AS (
     ('unusable_rows', (SELECT count(*) FROM silver_footfall WHERE coalesce(footfall, 0) <= 0),
         (SELECT unusable_rows FROM sensor_coverage)),
     ('duplicate_keys', 0, (SELECT count(*) FROM duplicate_store_hours)),
-    ('bill_total', (SELECT count(*) FROM silver_bills), (SELECT @total(bills) FROM gold_store_hour)),
+    ('bill_total', (SELECT count(*) FROM silver_bills),
+        (SELECT @total(bills) FROM gold_store_hour)),
     ('revenue_total', (SELECT coalesce(sum(@exact(bill_amount)), 0)::DOUBLE FROM silver_bills),
         (SELECT @money(revenue) FROM gold_store_hour)),
     ('columns', 1, 1)

@@ -13,7 +13,7 @@ from storelens.layers.bills import type_bills, with_time_buckets
 from storelens.layers.readings import type_reading_keys
 from storelens.operators.joins import lookup
 from storelens.operators.ranking import cumulative_counts, percentile_of
-from storelens.operators.reshape import union_feeds
+from storelens.operators.reshape import computed_once, union_feeds
 
 # The feed columns that Silver types, by the reader that it uses for them.
 _TYPED_COLUMNS = {
@@ -72,13 +72,9 @@ def delivery_delays(
         "bills": with_time_buckets(type_bills(raw_bills)),
     }
     delay = F.floor(seconds_between(hour_start(), F.col("received_at"))).cast("bigint") - 3600
+    both = union_feeds(*[rows.withColumn("feed", F.lit(feed)) for feed, rows in timed.items()])
     delays = (
-        union_feeds(
-            *[
-                rows.select(F.lit(feed).alias("feed"), "trade_date", "hour", "received_at")
-                for feed, rows in timed.items()
-            ]
-        )
+        computed_once(both, "trade_date", "hour")
         .where(F.isnotnull("trade_date") & F.col("hour").isin(*range(24)))
         .withColumn("delay", delay)
     )

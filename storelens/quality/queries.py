@@ -23,7 +23,7 @@ def reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grand_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put Silver's and Gold's bills and revenue side by side, to size what Gold drops or repeats."""
+    """Compare Silver's bills and revenue with Gold's, to size what Gold drops or repeats."""
     chain = Chain(spark, data_dir)
     return audit.grand_totals(chain.gold(), chain.silver_bills())
 

@@ -8,7 +8,8 @@ WITH shapes AS (
     FROM upload_lines
     GROUP BY file_id
 ), files AS (
-    SELECT *, first_value(file_id) OVER (PARTITION BY content ORDER BY received_at, file_id) AS original
+    SELECT *,
+           first_value(file_id) OVER (PARTITION BY content ORDER BY received_at, file_id) AS original
     FROM bill_files
 )
 SELECT file_id, file_name,

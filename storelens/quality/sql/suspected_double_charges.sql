@@ -3,5 +3,6 @@ SELECT bill_id, store_id, bill_ts, items, bill_amount, lag(bill_id) OVER alike A
 FROM silver_bills
 WHERE bill_id IS NOT NULL AND bill_ts IS NOT NULL AND items IS NOT NULL AND bill_amount > 0
 WINDOW alike AS (
-    PARTITION BY store_id, split_part(bill_id, '-', 1), items, bill_amount ORDER BY bill_ts, bill_id)
+    PARTITION BY store_id, split_part(bill_id, '-', 1), items, bill_amount
+    ORDER BY bill_ts, bill_id)
 QUALIFY gap_seconds <= 60

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens import schemas
-from storelens.functions.clock import SECOND, epoch_micros
+from storelens.functions.clock import seconds_between
 from storelens.operators.dedup import duplicate_keys
 from storelens.operators.joins import lookup
-from storelens.operators.runs import overlapping_slots
+from storelens.operators.ranking import with_previous
 
 _NUMBERED_BILL = r"\AT\d{7}-\d{6}\z"
 
@@ -36,46 +36,53 @@ def repeated_ids(raw_bills: DataFrame) -> DataFrame:
 
 def double_charges(bills: DataFrame, within_seconds: int = 60) -> DataFrame:
     """Bills that closely follow one with the same till, items and amount but another id."""
-    reach = within_seconds * SECOND
     sales = (
         bills.dropna(subset=["bill_id", "bill_ts", "items"])
         .where(F.col("bill_amount") > 0)
-        .withColumns(
-            {"till": F.substring_index("bill_id", "-", 1), "at": epoch_micros(F.col("bill_ts"))}
-        )
+        .select(*schemas.BILL, F.substring_index("bill_id", "-", 1).alias("till"))
     )
-    alike = ["slot", "store_id", "till", "items", "bill_amount"]
-    in_order = Window.partitionBy(F.xxhash64(*alike), *alike).orderBy("at", "bill_id")
+    gap = seconds_between(F.col("previous.bill_ts"), F.col("bill_ts"))
     return (
-        overlapping_slots(sales, "at", look_back=reach)
-        .withColumns(
-            {
-                "previous_bill_id": F.lag("bill_id").over(in_order),
-                "gap": F.col("at") - F.lag("at").over(in_order),
-            }
+        with_previous(sales, ["store_id", "till", "items", "bill_amount"], ["bill_ts", "bill_id"])
+        .where(gap <= within_seconds)
+        .select(
+            *schemas.BILL,
+            F.col("previous.bill_id").alias("previous_bill_id"),
+            gap.cast("double").alias("gap_seconds"),
         )
-        .where(F.col("in_slot") & (F.col("gap") <= reach))
-        .select(*schemas.BILL, "previous_bill_id", (F.col("gap") / SECOND).alias("gap_seconds"))
     )
 
 
 def number_gaps(raw_bills: DataFrame) -> DataFrame:
     """Ranges of receipt numbers missing between two that a till did deliver.
 
-    Six digits bound a till to a million distinct numbers, however often each was sent.
+    Numbers are shuffled as bits, 64 to a word. Six digits bound a till to 15,625 words.
     """
-    numbers = (
+    words = (
         raw_bills.where(F.col("bill_id").rlike(_NUMBERED_BILL))
-        .select(
+        .withColumn("number", F.substring_index("bill_id", "-", -1).cast("int"))
+        .groupBy(
             F.substring_index("bill_id", "-", 1).alias("till"),
-            F.substring_index("bill_id", "-", -1).cast("int").alias("number"),
+            (F.col("number") - F.col("number") % 64).alias("base"),
+        )
+        .agg(F.bit_or(F.expr("shiftleft(1L, number % 64)")).alias("bits"))
+    )
+    highest = F.col("base") + F.length(F.bin("bits")) - 1
+    numbers = F.filter(
+        F.sequence("base", F.col("base") + 63),
+        lambda number: F.getbit("bits", number - F.col("base")) == 1,
+    )
+    number, previous = F.col("number"), F.col("previous")
+    return (
+        words.withColumn("carried", F.lag(highest).over(Window.partitionBy("till").orderBy("base")))
+        .withColumn("number", numbers)
+        .withColumn("previous", F.array_prepend(number, F.col("carried")))
+        .select("till", F.inline(F.arrays_zip(previous, number)))
+        .where(number - previous > 1)
+        .select(
+            "till",
+            (previous + 1).alias("first_missing"),
+            (number - 1).alias("last_missing"),
+            (number - previous - 1).alias("missing_bills"),
         )
-        .distinct()
     )
-    previous = F.lag("number").over(Window.partitionBy("till").orderBy("number"))
-    return numbers.select(
-        "till",
-        (previous + 1).alias("first_missing"),
-        (F.col("number") - 1).alias("last_missing"),
-        (F.col("number") - previous - 1).alias("missing_bills"),
-    ).where(F.col("missing_bills") > 0)

@@ -37,7 +37,9 @@ def inject_duplicate_bills(
     return faults.plant_duplicates(bills, positions, period)
 
 
-def rehearsal_footfall(spark: SparkSession, data_dir: str, plan: Rehearsal = FULL_SIZE) -> DataFrame:
+def rehearsal_footfall(
+    spark: SparkSession, data_dir: str, plan: Rehearsal = FULL_SIZE
+) -> DataFrame:
     """Make a door-counter feed with known faults for every listed store, to rehearse a load."""
     return generate_raw(Chain(spark, data_dir).stores(), plan)["footfall"]
 

@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_LOCAL_JVM = "-XX:+UseParallelGC -Xms4g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -30,7 +31,7 @@ def local_session(cores: int, overrides: dict[str, str] | None = None) -> SparkS
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": "8g",
-            "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.defaultJavaOptions": _LOCAL_JVM,
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.files.openCostInBytes": "256k",
             "spark.ui.showConsoleProgress": "false",

@@ -8,7 +8,7 @@ from storelens import schemas
 from storelens.functions.clock import hour_start
 from storelens.functions.money import exact_total, to_money
 from storelens.functions.parsing import read_time
-from storelens.layers.bills import type_bills, with_time_buckets
+from storelens.layers.bills import with_time_buckets
 from storelens.layers.lineage import with_row_hash
 from storelens.layers.readings import in_trading_time
 from storelens.layers.stores import of_known_stores
@@ -17,7 +17,13 @@ from storelens.operators.merge import add_up, upsert
 from storelens.rules import STORE_HOUR, TRADING_HOURS, TradingHours
 from storelens.sources.lake import Lake
 from storelens.sources.partitioned import Batch, PartitionedTable
-from storelens.streaming.batches import append_to, merge_updates, on_time, with_event_time
+from storelens.streaming.batches import (
+    append_to,
+    merge_updates,
+    on_time,
+    on_time_bills,
+    with_event_time,
+)
 
 _BILL_IN_HOUR = [*STORE_HOUR, "bill_id"]
 _TOTALS = {**schemas.STORE_HOUR_KEY, "bills": "bigint", "amount": "decimal(38,6)"}
@@ -54,21 +60,23 @@ class HourlySalesStream:
         return self.lake.read("untimely_bills", {**schemas.RAW_BILLS, "_source_file": "string"})
 
     def _newest_copies(self, raw_bills: DataFrame) -> DataFrame:
-        typed = with_time_buckets(type_bills(with_row_hash(raw_bills, schemas.BILL_TEXT)))
-        bills = typed.where(
-            F.isnotnull("bill_id") & on_time(F.col("bill_ts")) & in_trading_time(self.hours)
-        )
+        timely = on_time_bills(with_row_hash(raw_bills, schemas.BILL_TEXT))
+        bills = with_time_buckets(timely).where(in_trading_time(self.hours))
         # The least of these is the copy received last, ties going to the smallest hash.
         copy = F.struct(
             (hour_start() - F.col("received_at")).alias("lead"),
             F.unhex("_row_hash").alias("hash"),
             F.zeroifnull("bill_amount").alias("amount"),
         )
+        # This aggregate sorts its keys, which a leading hash speeds up.
         return (
             with_event_time(bills, hour_start(), length_hours=1)
             .withColumns({"copy": copy, "batch_time": F.current_timestamp()})
             .groupBy(F.xxhash64("bill_id").alias("sort_prefix"), "event_time", *_BILL_IN_HOUR)
-            .agg(F.min("copy").alias("newest"), F.min(F.struct("batch_time", "copy")).alias("first"))
+            .agg(
+                F.min("copy").alias("newest"),
+                F.min(F.struct("batch_time", "copy")).alias("first"),
+            )
             .select(
                 *_BILL_IN_HOUR,
                 F.col("newest.amount"),

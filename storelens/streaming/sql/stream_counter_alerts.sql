@@ -7,7 +7,8 @@ WITH failed AS (
     SELECT *, hour - row_number() OVER (PARTITION BY store_id, trade_date ORDER BY hour) AS run
     FROM failed
 )
-SELECT store_id, trade_date, min(hour) AS first_hour, max(hour) AS last_hour, count(*)::INTEGER AS hours
+SELECT store_id, trade_date, min(hour) AS first_hour, max(hour) AS last_hour,
+       count(*)::INTEGER AS hours
 FROM numbered
 GROUP BY store_id, trade_date, run
 HAVING count(*) >= 3

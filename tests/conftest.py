@@ -72,7 +72,8 @@ def frame(spark) -> Callable[[list[tuple], Schema | str], DataFrame]:
     def build(rows: list[tuple], schema: Schema | str) -> DataFrame:
         columns = StructType.fromDDL(schema if isinstance(schema, str) else ddl(schema))
         records = [dict(zip(columns.names, row, strict=True)) for row in rows]
-        return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+        table = pa.Table.from_pylist(records, to_arrow_schema(columns))
+        return spark.createDataFrame(table, columns)
 
     return build
 

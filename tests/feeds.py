@@ -32,6 +32,11 @@ STORES = [
     ("S8", "Nocounter", "Kiosk"),
 ]
 _UNLISTED = [None, "S9", " s3 ", "S1 ", "ſ2"]
+_ODD_DATES = ["2024-02-30", "01/03/2024", "1999-12-31", None]
+_ODD_HOURS = ["9", "22", "-1", "2147483647", "x", None]
+_ODD_COUNTS = ["ERR", "err", "0", "-3", "7.5", "2147483647", "2147483648", "", None]
+_ODD_TIMES = ["2001-01-01 12:00:00", "2024-03-01 24:00:00", "0000-00-00 00:00:00", "soon", None]
+_ODD_AMOUNTS = ["-0.00", "-1.005", "+.5", "7.", "NaN", "12,50", "99999999999.995", None]
 
 
 def write_feeds(folder: Path, **rows: list[tuple]) -> str:
@@ -68,10 +73,10 @@ class _Mess:
         day = start.date().isoformat()
         return (
             self.mostly(store, *_UNLISTED, share=0.03),
-            self.mostly(day, f"\t{day} ", "2024-02-30", "01/03/2024", "1999-12-31", None, share=0.03),
-            self.mostly(str(start.hour), f" +0{start.hour}", "9", "22", "-1", "2147483647", "x", None),
+            self.mostly(day, f"\t{day} ", *_ODD_DATES, share=0.03),
+            self.mostly(str(start.hour), f" +0{start.hour}", *_ODD_HOURS),
             self.mostly("OK", "OFFLINE", "offline", "OFFLINE ", None),
-            self.mostly(str(count), "ERR", "err", "0", "-3", "7.5", "2147483647", "2147483648", "", None),
+            self.mostly(str(count), *_ODD_COUNTS),
             self.arrival(start),
         )
 
@@ -97,13 +102,12 @@ class _Mess:
         )
         bill_id = f"T000000{pick('112')}-{self.random.randrange(1500):06d}"
         amount = pick(["9.9", "9.90", "5", f"{self.random.randrange(1, 90_000) / 1000}"])
-        odd_times = "2001-01-01 12:00:00", "2024-03-01 24:00:00", "0000-00-00 00:00:00", "soon", None
         return (
             self.mostly(bill_id, bill_id.lower(), f"{bill_id}\n", "T0000001-000001", "plain", None),
             self.mostly(pick([*STORES, *STORES[:1] * 4])[0], *_UNLISTED),
-            self.mostly(str(moment), f" {moment.isoformat()}\n", *odd_times),
+            self.mostly(str(moment), f" {moment.isoformat()}\n", *_ODD_TIMES),
             self.mostly(pick("1112"), "0", "-1", "9", "40", "two", "", None),
-            self.mostly(amount, "-0.00", "-1.005", "+.5", "7.", "NaN", "12,50", "99999999999.995", None),
+            self.mostly(amount, *_ODD_AMOUNTS),
             self.arrival(moment),
         )
 
@@ -118,7 +122,12 @@ class _Mess:
 
     def snapshots(self) -> list[tuple]:
         rows = [
-            (store, self.mostly(city, "Moved", None, share=0.2), self.mostly(kind, "Outlet", None), day)
+            (
+                store,
+                self.mostly(city, "Moved", None, share=0.2),
+                self.mostly(kind, "Outlet", None),
+                day,
+            )
             for store, city, kind in [*STORES, ("S9", "Closed", "Mall")]
             for day in (date(2024, 2, 28) + timedelta(weeks=week) for week in range(5))
             if self.random.random() < 0.8
@@ -133,7 +142,8 @@ def _uploads() -> list[tuple]:
         f"{HEADER}\n{line}\n{line}\n",
         f"{HEADER}\n{line}\n{line}\n",
         f'\ufeff{HEADER}\r\n\r\n   \r\n"B,2"," S1 ","",,"say ""hi"", twice",surplus\r\nB3,S1\r\n\t',
-        f'"bill_id",store_id,bill_ts,items,"bill_amount"\n,,,,\n"""",{"x," * 500}\n"{"ab,," * 9000}"',
+        f'"bill_id",store_id,bill_ts,items,"bill_amount"\n,,,,\n'
+        f'"""",{"x," * 500}\n"{"ab,," * 9000}"',
         "bill_amount,note,bill_id,bill_id\n1.50,x,B4,B5\n2.50",
         f"{HEADER},\n{line}",
         f"{HEADER.upper()}\n{line}",

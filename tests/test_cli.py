@@ -22,7 +22,8 @@ def test_run_keeps_a_jobs_tables_and_writes_its_result(spark, lake, small_dir):
 
 
 def test_a_failed_strict_check_sets_the_exit_status(spark, lake, empty_dir, caplog):
-    land_feeds({feed: Chain(spark, empty_dir).feed(f"raw_{feed}") for feed in FEEDS}, lake.path("in"))
+    chain = Chain(spark, empty_dir)
+    land_feeds({feed: chain.feed(f"raw_{feed}") for feed in FEEDS}, lake.path("in"))
     places = ["--input", lake.path("in"), "--root", lake.root]
     assert main(["refresh", *places, "--strict", "--expect", "5", "0", "0"]) == 1
     assert "row_count: expected 5.0, found 0.0" in caplog.text

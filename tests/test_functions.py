@@ -46,7 +46,13 @@ def test_unreadable_text_becomes_null(frame, read):
 
 @pytest.mark.parametrize(
     ("amounts", "total"),
-    [([1.005], 1.01), ([-1.005], -1.01), ([0.004, 0.001], 0.01), ([1e11, 0.015, -1e11], 0.02), ([None], 0)],
+    [
+        ([1.005], 1.01),
+        ([-1.005], -1.01),
+        ([0.004, 0.001], 0.01),
+        ([1e11, 0.015, -1e11], 0.02),
+        ([None], 0),
+    ],
 )
 def test_money_is_summed_exactly_and_rounded_once(frame, amounts, total):
     rows = frame([(amount,) for amount in amounts], "amount double")
@@ -63,7 +69,8 @@ def test_clock_changes_do_not_bend_wall_clock_time(spark):
     early = clock.wall_clock(datetime(2024, 3, 10, 1, 59, 59, 500_000))
     skipped = clock.wall_clock(datetime(2024, 3, 10, 2, 44))
     figures = clock.seconds_between(early, skipped), clock.floor_to_minutes(skipped, 15)
-    assert spark.range(1).select(*figures).first() == (Decimal("2640.5"), datetime(2024, 3, 10, 2, 30))
+    found = spark.range(1).select(*figures).first()
+    assert found == (Decimal("2640.5"), datetime(2024, 3, 10, 2, 30))
 
 
 def test_draws_follow_their_distribution_under_any_partitioning(spark):

@@ -95,8 +95,8 @@ def test_a_replay_moves_good_bills_once(ledger, frame):
 
 def test_a_moved_bill_changes_the_hour_it_left(lake, chain):
     live = LiveStoreHours(lake)
-    late = chain.delivered(since=CUTOFF)
-    for name, rows in {"early": chain.delivered(before=CUTOFF), "late": late, "again": late}.items():
+    early, late = chain.delivered(before=CUTOFF), chain.delivered(since=CUTOFF)
+    for name, rows in {"early": early, "late": late, "again": late}.items():
         live.merge(name, rows.bronze_footfall(), rows.bronze_bills(), chain.stores())
 
     assert_same_rows(live.table.read(), chain.trusted())
@@ -113,9 +113,10 @@ def test_a_backfill_replaces_its_dates_and_no_other_file(lake, chain):
     table.replace(chain.delivered(before=CUTOFF).trusted())
     stale = lake.path("store_hour/trade_date=2024-03-04")
     before = file_stamps(stale)
+    day = F.day("trade_date")
     for _ in range(2):
-        backfill(table, chain.trusted().where(F.day("trade_date") != 6), Period(date(2024, 3, 5), 2))
-        assert tuples(table.read().select(F.day("trade_date"), "revenue")) == [(4, 10), (5, 70), (7, 50)]
+        backfill(table, chain.trusted().where(day != 6), Period(date(2024, 3, 5), 2))
+        assert tuples(table.read().select(day, "revenue")) == [(4, 10), (5, 70), (7, 50)]
     assert before and file_stamps(stale) == before
 
 

@@ -89,7 +89,8 @@ def test_gold_keeps_every_reading_and_the_sales_of_failed_hours(chain):
 
 
 def test_silver_leaves_the_flag_open_without_a_status(chain):
-    assert tuples(chain.silver_footfall().where("sensor_ok IS NULL"), "store_id", "hour") == [("B", 11)]
+    undecided = chain.silver_footfall().where("sensor_ok IS NULL")
+    assert tuples(undecided, "store_id", "hour") == [("B", 11)]
 
 
 def test_quarantine_takes_the_error_code_or_on_request_all_junk(chain):

@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from storelens.operators.joins import as_of, lookup
-from storelens.operators.ranking import cumulative_counts, percentile_of, running_totals, with_rank
+from storelens.operators.ranking import (
+    cumulative_counts,
+    percentile_of,
+    running_totals,
+    with_previous,
+    with_rank,
+)
 from storelens.operators.reshape import expand_counts, table_row_counts, union_feeds
 from storelens.operators.runs import overlapping_slots, touching_spans
 from tests.comparing import tuples
@@ -16,17 +22,16 @@ from tests.comparing import tuples
 @pytest.fixture
 def many_blocks(settings):
     """Keeps small shuffles in many partitions, as large ones would be."""
-    settings(
-        {"spark.sql.shuffle.partitions": "11", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    )
+    settings({"spark.sql.shuffle.partitions": "11"})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 @pytest.fixture
 def values():
     draw = random.Random(0)
+    keys = ["hot"] * 5 + ["a", None]
     return [
-        (row, draw.choice(["hot"] * 5 + ["a", None]), draw.choice([7] * 2 + [draw.randint(-900, 900)]))
-        for row in range(900)
+        (row, draw.choice(keys), draw.choice([7, 7, draw.randint(-900, 900)])) for row in range(900)
     ]
 
 
@@ -48,6 +53,15 @@ def test_ranks_share_ties_across_blocks(frame, values, many_blocks):
     ]
 
 
+def test_a_group_finds_its_previous_rows_across_blocks(frame, values, many_blocks):
+    found = with_previous(frame(values, "id int, key string, value int"), ["key", "value"], ["id"])
+    last, expected = {}, []
+    for row, *group in values:
+        expected.append((row, last.get(tuple(group))))
+        last[tuple(group)] = row
+    assert tuples(found, "id", "previous.id") == expected
+
+
 def test_percentiles_are_values_at_exact_positions(frame, values, many_blocks):
     percents = 1, 10, 50, 90, 100
     counts = cumulative_counts(frame(values, "id int, key string, value int"), ["key"], "value")
@@ -68,7 +82,8 @@ def test_lookup_matches_nulls_only_on_request(frame, nulls_match, of_null):
 
 def test_as_of_keeps_a_version_whose_value_is_null(frame):
     rows = frame([("a", day) for day in range(1, 6)], "key string, day int")
-    versions = frame([("a", 2, "x"), ("a", 2, "x"), ("a", 4, None)], "key string, since int, name string")
+    changes = [("a", 2, "x"), ("a", 2, "x"), ("a", 4, None)]
+    versions = frame(changes, "key string, since int, name string")
     found = as_of(rows, versions, ["key"], "day", "since")
     assert tuples(found, "day", "name") == [(1, None), (2, "x"), (3, "x"), (4, None), (5, None)]
 
@@ -81,7 +96,8 @@ def test_counts_expand_across_chunks_and_partitions(frame):
 
 
 def test_a_long_span_bridges_the_short_ones_inside_it(frame):
-    spans = frame([("a", 0, 50), ("a", 1, 2), ("a", 55, 56), ("a", 62, 62)], "key string, a int, b int")
+    rows = [("a", 0, 50), ("a", 1, 2), ("a", 55, 56), ("a", 62, 62)]
+    spans = frame(rows, "key string, a int, b int")
     runs = touching_spans(spans, ["key"], "a", "b", F.lit(5)).agg(F.min("a"), F.max("b"))
     assert tuples(runs.drop("key", "run")) == [(0, 56), (62, 62)]
 
@@ -89,14 +105,15 @@ def test_a_long_span_bridges_the_short_ones_inside_it(frame):
 def test_slots_hold_everything_within_reach_of_their_events(spark):
     step, reach = 7_000_000, 14_000_000
     events = spark.range(-60 * step, 60 * step, step)
-    placed = tuples(overlapping_slots(events, "id", look_back=reach), "id", "slot", "in_slot")
+    placed = tuples(overlapping_slots(events, "id", look_ahead=reach), "id", "slot", "in_slot")
     home = {at: slot for at, slot, in_slot in placed if in_slot}
     assert len(home) == sum(in_slot for *_, in_slot in placed) == 120
-    needed = {(near, slot) for at, slot in home.items() for near in home if 0 <= at - near <= reach}
+    needed = {(near, slot) for at, slot in home.items() for near in home if 0 <= near - at <= reach}
     assert needed <= {(at, slot) for at, slot, _ in placed}
 
 
 def test_feeds_are_stacked_by_name_and_counted(frame):
     left, right = frame([(1, "x"), (1, "x")], "a int, b string"), frame([("y",)], "b string")
     assert tuples(union_feeds(left, right)) == [(None, "y"), (1, "x"), (1, "x")]
-    assert tuples(table_row_counts({"left": left, "none": left.limit(0)})) == [("left", 2), ("none", 0)]
+    counts = table_row_counts({"left": left, "none": left.limit(0)})
+    assert tuples(counts) == [("left", 2), ("none", 0)]

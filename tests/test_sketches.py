@@ -27,7 +27,9 @@ def mondays(times):
 def test_distinct_bills_per_day_week_and_overall(spark, folder):
     raw = pd.read_parquet(f"{folder}/raw_bills.parquet").dropna(subset="bill_id")
     starts = {"day": raw.received_at.dt.date, "week": mondays(raw.received_at)}
-    periods = {(name, start): ids for name in starts for start, ids in raw.bill_id.groupby(starts[name])}
+    periods = {
+        (name, start): ids for name in starts for start, ids in raw.bill_id.groupby(starts[name])
+    }
     periods["all", None] = raw.bill_id
 
     found = queries.approx_distinct_bills(spark, folder).collect()
@@ -67,5 +69,5 @@ def test_frequent_amounts(spark, folder, bills):
 
 def test_frequent_amounts_among_far_more_values_than_the_sketch_holds(spark):
     amount = F.expr("CASE WHEN id % 200 = 0 THEN -1 WHEN id % 260 = 1 THEN -2 ELSE id END")
-    bills = spark.range(400_000).select(F.lit("Mall").alias("format"), amount.cast("double").alias("bill_amount"))
+    bills = spark.range(400_000).withColumns({"format": F.lit("Mall"), "bill_amount": amount / 1})
     assert_frequent_amounts(sketches.frequent_amounts(bills).collect(), bills.toPandas())
