@@ -51,6 +51,11 @@ def week_start(day: Column | str = "trade_date") -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
+def iso_weekday(day: Column | str = "trade_date") -> Column:
+    """The ``weekday``, from 1 for Monday to 7 for Sunday."""
+    return (F.weekday(day) + 1).alias("weekday")
+
+
 def is_weekend(day: Column | str = "trade_date") -> Column:
     """True on Saturday and Sunday, null for a null date."""
     return F.weekday(day) >= 5

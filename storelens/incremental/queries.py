@@ -24,7 +24,10 @@ BACKFILL_PERIOD = Period(date(2024, 3, 21), 7)
 
 
 def silver_bills_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Merge each week's deliveries into stored Silver, and report what every load changed."""
+    """Merge each week's deliveries into stored Silver, and report what every load changed.
+
+    A week is applied once, so with a lasting ``root`` the feed should hold whole weeks only.
+    """
     chain = Chain(spark, data_dir)
     ledger = BillLedger(open_lake(spark, root).within("weekly_bills"))
     weeks = chain.feed("raw_bills").agg(F.collect_set(week_start(F.to_date("received_at"))))
@@ -74,7 +77,7 @@ def store_hour_backfill(
     chain = Chain(spark, data_dir)
     table = store_hour_table(open_lake(spark, root).within("backfilled_store_hours"))
     table.replace(chain.delivered(before=cutoff).trusted())
-    backfill(table, chain.trusted(), period)
+    backfill(table, chain.reaching(period).trusted(), period)
 
     rebuilt = F.col("trade_date").between(period.start, period.last)
     return (

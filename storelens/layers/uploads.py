@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from storelens.functions import csv_text
 from storelens.layers.lineage import with_row_hash
 from storelens.operators.joins import lookup
-from storelens.operators.reshape import union_feeds
+from storelens.operators.reshape import spread, union_feeds
 from storelens.schemas import BILL_TEXT
 
 LOADED = "loaded"
 
+_LONG_FILE_BYTES = 2**20
+
 
 def _text() -> Column:
     return csv_text.without_byte_order_mark(F.col("content"))
@@ -21,10 +23,15 @@ def _header() -> Column:
 
 
 def _data_lines(files: DataFrame, *keep: str) -> DataFrame:
-    """``line_number`` and ``fields`` of each non-blank line below the header."""
+    """``line_number`` and ``fields`` of each non-blank line below the header.
+
+    The lines of a long file are spread before they are parsed. All others stay where they are.
+    """
     lines = F.posexplode(csv_text.split_lines(F.col("content"))).alias("offset", "line")
+    is_long = F.octet_length("content") > _LONG_FILE_BYTES
+    short, long = (files.where(size).select(*keep, lines) for size in (~is_long, is_long))
     return (
-        files.select(*keep, lines)
+        short.unionByName(spread(long, "file_id", "offset"))
         .where((F.col("offset") > 0) & (F.trim("line") != ""))
         .select(
             *keep,

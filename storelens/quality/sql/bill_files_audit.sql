@@ -9,7 +9,8 @@ WITH shapes AS (
     GROUP BY file_id
 ), files AS (
     SELECT *,
-           first_value(file_id) OVER (PARTITION BY content ORDER BY received_at, file_id) AS original
+           first_value(file_id) OVER (PARTITION BY content ORDER BY received_at, file_id)
+               AS original
     FROM bill_files
 )
 SELECT file_id, file_name,

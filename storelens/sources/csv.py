@@ -48,4 +48,6 @@ def read_typed_csv(spark: SparkSession, folder: str, schema: Schema) -> DataFram
 
 def stream_typed_csv(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
     """Like :func:`read_typed_csv`, as a stream of the files that land in the folder."""
-    return spark.readStream.options(**_READING_TYPED).csv(folder, ddl(schema))
+    # By default, Spark would pass over a file that is a week older than the newest one.
+    reader = spark.readStream.options(**_READING_TYPED, maxFileAge="36500d")
+    return reader.csv(folder, ddl(schema))

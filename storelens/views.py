@@ -10,7 +10,8 @@ from storelens.functions.clock import wall_clock
 from storelens.layers import bills, readings, store_hours
 from storelens.layers.lineage import with_lineage
 from storelens.layers.stores import of_known_stores
-from storelens.rules import TRADING_HOURS, TradingHours
+from storelens.operators.reshape import union_feeds
+from storelens.rules import TRADING_HOURS, Period, TradingHours
 from storelens.sources.feeds import read_feed
 
 
@@ -28,6 +29,19 @@ class Chain:
         """The same feeds with only the rows received from ``since`` up to ``before``."""
         return replace(self, since=since, before=before)
 
+    def reaching(self, period: Period) -> "Chain":
+        """The same feeds without the deliveries that came before any row dated in a period.
+
+        Those can't win over a later copy, so the period's store-hours come out the same.
+        """
+        dated = union_feeds(
+            readings.type_reading_keys(self.feed("raw_footfall")),
+            bills.with_time_buckets(bills.type_bills(self.feed("raw_bills"))),
+        )
+        within = dated.where(F.col("trade_date").isin(period.each))
+        first = within.agg(F.min("received_at")).first()[0]
+        return replace(self, since=first or self.since)
+
     def feed(self, name: str) -> DataFrame:
         rows = read_feed(self.spark, self.data_dir, name)
         if self.since and "received_at" in rows.columns:

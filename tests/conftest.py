@@ -22,9 +22,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = local_session(
         os.cpu_count(),
         {
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "3",
+            # Tests are too short for the optimising compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1",
             # Its clocks change within the trading period, which must not show in any result.
             "spark.sql.session.timeZone": "America/New_York",
         },

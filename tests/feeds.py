@@ -143,7 +143,7 @@ def _uploads() -> list[tuple]:
         f"{HEADER}\n{line}\n{line}\n",
         f'\ufeff{HEADER}\r\n\r\n   \r\n"B,2"," S1 ","",,"say ""hi"", twice",surplus\r\nB3,S1\r\n\t',
         f'"bill_id",store_id,bill_ts,items,"bill_amount"\n,,,,\n'
-        f'"""",{"x," * 500}\n"{"ab,," * 9000}"',
+        f'"""",{"x," * 500}\n"{"ab,," * 300_000}"',
         "bill_amount,note,bill_id,bill_id\n1.50,x,B4,B5\n2.50",
         f"{HEADER},\n{line}",
         f"{HEADER.upper()}\n{line}",
