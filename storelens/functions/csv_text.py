@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 _QUOTED = r'"(?:[^"]++|"")*+"'
 
 
-def without_byte_order_mark(content: Column) -> Column:
-    return F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
+def is_blank(content: Column) -> Column:
+    """Whether a file holds nothing but a byte-order mark, spaces and line ends."""
+    return content.rlike(r"\A\uFEFF?[ \r\n]*+\z")
 
 
-def first_line(text: Column) -> Column:
-    return F.split(text, r"\r?\n", 2)[0]
+def first_line(content: Column) -> Column:
+    """The first line without a byte-order mark or line end. The rest is not decoded."""
+    return F.regexp_replace(F.substring_index(content, "\n", 1), r"\A\uFEFF|\r\z", "")
 
 
 def split_lines(text: Column) -> Column:

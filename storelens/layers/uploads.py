@@ -14,12 +14,9 @@ LOADED = "loaded"
 _LONG_FILE_BYTES = 2**20
 
 
-def _text() -> Column:
-    return csv_text.without_byte_order_mark(F.col("content"))
-
-
 def _header() -> Column:
-    return F.transform(csv_text.split_fields(csv_text.first_line(_text())), csv_text.field_value)
+    fields = csv_text.split_fields(csv_text.first_line(F.col("content")))
+    return F.transform(fields, csv_text.field_value)
 
 
 def _data_lines(files: DataFrame, *keep: str) -> DataFrame:
@@ -51,8 +48,10 @@ def file_verdicts(files: DataFrame) -> DataFrame:
     A repeat has the content of an earlier upload, which ``repeat_of`` names; file names play no
     role. Contents are compared by digest, so the text itself is not shuffled.
     """
-    defect = F.when(~_text().rlike(r"[^ \r\n]"), "empty").when(
-        ~_header().eqNullSafe(F.lit(list(BILL_TEXT))), "bad_header"
+    defect = (
+        F.when(_header().eqNullSafe(F.lit(list(BILL_TEXT))), None)
+        .when(csv_text.is_blank(F.col("content")), "empty")
+        .otherwise("bad_header")
     )
     uploads = files.withColumn("digest", F.sha2("content", 256))
     originals = uploads.groupBy("digest").agg(
