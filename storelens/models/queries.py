@@ -14,6 +14,7 @@ from storelens.models.elasticity import elasticities
 from storelens.models.fault_risk import fault_risk, risk_quality
 from storelens.models.neighbours import nearest_stores
 from storelens.models.profiles import traffic_profiles
+from storelens.models.repair import repaired_rates
 from storelens.models.shrinkage import shrunk_rates
 from storelens.models.visitor_mix import adjust_for_timing
 from storelens.rules import LATEST_WEEK, Period
@@ -91,6 +92,11 @@ def counter_drift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return drifting_counters(Chain(spark, data_dir).trusted())
 
 
+def repaired_store_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restate each store's rate without spikes, stuck counts and drift, which skew rankings."""
+    return repaired_rates(Chain(spark, data_dir).trusted())
+
+
 def conversion_drop_diagnosis(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """Trace each week's change in chain conversion to a few city, format, day and hour segments."""
     return explain_weekly_change(Chain(spark, data_dir).trusted(), count)

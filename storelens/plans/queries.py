@@ -49,12 +49,11 @@ def _store_layers(lake: Lake, data_dir: str) -> None:
     gold.store_gold(lake)
 
 
-def _export(lake: Lake, data_dir: str, rows_per_file: int | None) -> str:
+def _export(lake: Lake, data_dir: str, folder: str, rows_per_file: int | None) -> Report:
+    """Store Gold, export it, and store the list of exported files beside the folder."""
     stored = lake.store(tables.GOLD, Chain(lake.spark, data_dir).gold())
-    folder = lake.path(tables.SORTED_EXPORT)
-    files = export.export_sorted_csv(stored, folder, rows_per_file=rows_per_file)
-    lake.write(tables.SORTED_EXPORT_FILES, files, size_bytes=F.sum("size_bytes"))
-    return folder
+    files = export.export_sorted_csv(stored, lake.path(folder), rows_per_file=rows_per_file)
+    return lake.write(f"{folder}_files", files, size_bytes=F.sum("size_bytes"))
 
 
 def bronze_ingest(
@@ -144,8 +143,9 @@ def gold_csv_export(
     rows_per_file: int | None = ROWS_PER_FILE,
 ) -> DataFrame:
     """Export Gold as sorted CSV, in one file unless it outgrows that; return it as read back."""
-    folder = _export(open_lake(spark, root), data_dir, rows_per_file)
-    return read_typed_csv(spark, folder, schemas.GOLD)
+    lake = open_lake(spark, root)
+    _export(lake, data_dir, tables.SORTED_EXPORT, rows_per_file)
+    return read_typed_csv(spark, lake.path(tables.SORTED_EXPORT), schemas.GOLD)
 
 
 def gold_export_manifest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -153,12 +153,19 @@ def gold_export_manifest(spark: SparkSession, data_dir: str, root: str | None =
     return export.export_by_date(open_lake(spark, root), Chain(spark, data_dir).gold())
 
 
-def gold_export_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load the export into a named table, retry the load, and total the table by city."""
-    lake = open_lake(spark, root)
-    staged = _export(lake, data_dir, ROWS_PER_FILE)
-    export.load_staged_gold(lake, staged)
-    return export.city_control_totals(spark.table(export.load_staged_gold(lake, staged)))
+def gold_export_load(
+    spark: SparkSession, data_dir: str, root: str | None = None, table: str = "store_hour"
+) -> DataFrame:
+    """Load the export into a named table, retry the load, and total the table by city.
+
+    An export is all of Gold, so it is staged once per ``table``. Name a new one for a newer Gold.
+    """
+    lake, staged = open_lake(spark, root), f"export/staged/{table}"
+    if lake.recall(staged) is None:
+        lake.record(staged, _export(lake, data_dir, staged, ROWS_PER_FILE))
+    export.load_staged_gold(lake, lake.path(staged), table)
+    loaded = export.load_staged_gold(lake, lake.path(staged), table)
+    return export.city_control_totals(spark.table(loaded))
 
 
 def full_refresh(

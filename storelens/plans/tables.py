@@ -23,6 +23,5 @@ UNUSED_READINGS = "gold/unused_readings"
 UNPLACED_BILLS = "gold/unplaced_bills"
 
 SORTED_EXPORT = "export/gold_csv"
-SORTED_EXPORT_FILES = "export/gold_csv_files"
 DAILY_EXPORT = "export/gold_by_date"
 DAILY_MANIFEST = "export/gold_by_date_manifest"

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storelens.layers.bills import latest_bills
+from storelens.layers.readings import quarantine_footfall
 from storelens.layers.stores import store_hour_grid
 from storelens.layers.uploads import audit_files
+from storelens.operators import reshape
 from storelens.quality import audit, counters, feeds, tills
 from storelens.rules import REPORTING_PERIOD, Period
 from storelens.views import Chain
@@ -17,6 +20,34 @@ def silver_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows that each Bronze, Silver and Gold table would hold, before storing any."""
+    chain = Chain(spark, data_dir)
+    return reshape.table_row_counts(
+        {
+            "bronze_stores": chain.bronze_stores(),
+            "bronze_footfall": chain.bronze_footfall(),
+            "bronze_bills": chain.bronze_bills(),
+            "silver_footfall": chain.silver_footfall(),
+            "footfall_quarantine": quarantine_footfall(chain.bronze_footfall()),
+            "silver_bills": chain.silver_bills(),
+            "bill_rejects": chain.bill_rejects(),
+            "gold_store_hour": chain.gold(),
+        }
+    )
+
+
+def sensor_fault_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the error and offline readings in one scan, as a quick look at the counters."""
+    return audit.sensor_fault_counts(Chain(spark, data_dir).feed("raw_footfall"))
+
+
+def dedup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count bills before and after deduplication, and the verdicts on those that remain."""
+    chain = Chain(spark, data_dir)
+    return audit.dedup_counts(chain.bronze_bills(), chain.judged_bills())
+
+
 def reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rejected bills per reason, to see whether the store list or the clocks need work."""
     return audit.reject_counts(Chain(spark, data_dir).bill_rejects())
@@ -71,6 +102,11 @@ def suspected_double_charges(
     return tills.double_charges(Chain(spark, data_dir).silver_bills(), within_seconds)
 
 
+def till_clock_errors(spark: SparkSession, data_dir: str, max_delay_days: int = 90) -> DataFrame:
+    """Find tills whose clock runs fast or was reset, which books sales in the wrong hours."""
+    return tills.clock_errors(latest_bills(Chain(spark, data_dir).bronze_bills()), max_delay_days)
+
+
 def bill_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find receipt numbers that a till issued but that never arrived."""
     return tills.number_gaps(Chain(spark, data_dir).feed("raw_bills"))

@@ -1,10 +1,11 @@
-"""Bills that came twice, were rung up twice or never came."""
+"""Bills that came twice, were rung up twice, carry a wrong time or never came."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens import schemas
 from storelens.functions.clock import seconds_between
+from storelens.functions.money import money_total
 from storelens.operators.dedup import duplicate_keys
 from storelens.operators.joins import lookup
 from storelens.operators.ranking import with_previous
@@ -12,6 +13,10 @@ from storelens.operators.ranking import with_previous
 _NUMBERED_BILL = r"\AT\d{7}-\d{6}\z"
 
 
+def _till() -> Column:
+    return F.substring_index("bill_id", "-", 1).alias("till")
+
+
 def repeated_ids(raw_bills: DataFrame) -> DataFrame:
     """Ids delivered more than once, with their numbers of ``copies`` and of distinct ``versions``.
 
@@ -39,7 +44,7 @@ def double_charges(bills: DataFrame, within_seconds: int = 60) -> DataFrame:
     sales = (
         bills.dropna(subset=["bill_id", "bill_ts", "items"])
         .where(F.col("bill_amount") > 0)
-        .select(*schemas.BILL, F.substring_index("bill_id", "-", 1).alias("till"))
+        .select(*schemas.BILL, _till())
     )
     gap = seconds_between(F.col("previous.bill_ts"), F.col("bill_ts"))
     return (
@@ -53,6 +58,23 @@ def double_charges(bills: DataFrame, within_seconds: int = 60) -> DataFrame:
     )
 
 
+def clock_errors(bills: DataFrame, max_delay_days: int = 90) -> DataFrame:
+    """Tills with bills dated after their arrival, or too long before it to be merely late."""
+    ahead = F.col("bill_ts") > F.col("_ingested_at")
+    behind = F.col("bill_ts") < F.col("_ingested_at") - F.make_dt_interval(F.lit(max_delay_days))
+    return (
+        bills.groupBy("store_id", _till())
+        .agg(
+            F.count("bill_ts").alias("bills"),
+            F.count_if(ahead).alias("bills_ahead"),
+            F.count_if(behind).alias("bills_behind"),
+            money_total(F.when(ahead | behind, F.col("bill_amount"))).alias("mistimed_amount"),
+            F.max(F.when(ahead | behind, F.col("_ingested_at"))).alias("last_seen_at"),
+        )
+        .where(F.isnotnull("last_seen_at"))
+    )
+
+
 def number_gaps(raw_bills: DataFrame) -> DataFrame:
     """Ranges of receipt numbers missing between two that a till did deliver.
 
@@ -62,7 +84,7 @@ def number_gaps(raw_bills: DataFrame) -> DataFrame:
         raw_bills.where(F.col("bill_id").rlike(_NUMBERED_BILL))
         .withColumn("number", F.substring_index("bill_id", "-", -1).cast("int"))
         .groupBy(
-            F.substring_index("bill_id", "-", 1).alias("till"),
+            _till(),
             (F.col("number") - F.col("number") % 64).alias("base"),
         )
         .agg(F.bit_or(F.expr("shiftleft(1L, number % 64)")).alias("bits"))

@@ -17,6 +17,11 @@ class Location:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def qualified(self) -> str:
+        """The absolute form. The catalog would take a relative path to lie in its own folder."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)

@@ -43,12 +43,13 @@ class Lake:
 
         The default name is derived from the root, so that two lakes never share a schema.
         """
-        name = name or f"storelens_{hashlib.sha256(self.path('').encode()).hexdigest()[:12]}"
+        location = Location(self.spark, self.path("warehouse")).qualified()
+        name = name or f"storelens_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
         for layer in LAYERS:
             Location(self.spark, self.path(layer)).make_folder()
         self.spark.sql(
             "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
-            {"name": name, "location": self.path("warehouse")},
+            {"name": name, "location": location},
         )
         return name
 
