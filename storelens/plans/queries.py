@@ -17,7 +17,7 @@ from storelens.plans import bronze, export, gold, silver, tables
 from storelens.plans.refresh import Refresh
 from storelens.plans.trusted import publish_trusted
 from storelens.sources.csv import ROWS_PER_FILE, read_typed_csv
-from storelens.sources.lake import Lake, open_lake
+from storelens.sources.lake import Lake, Report, open_lake
 from storelens.sources.parallel import run_together
 from storelens.sources.scratch import materialize
 from storelens.views import Chain
