@@ -1,4 +1,7 @@
-"""Gold: visitors and sales side by side, per store and hour."""
+"""Gold: visitors and sales side by side, per store and hour.
+
+Hourly sales are about as many as the readings, so they are merged rather than broadcast.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,7 +70,7 @@ def build_store_hour(silver: DataFrame, sales: DataFrame, stores: DataFrame) ->
 
     Repeated readings repeat, each with the hour's full sales, and unknown stores stay.
     """
-    with_sales = fill_empty_hours(lookup(conform_footfall(silver), sales, STORE_HOUR))
+    with_sales = fill_empty_hours(lookup(conform_footfall(silver), sales.hint("merge"), STORE_HOUR))
     return with_conversion_rate(enrich_with_stores(with_sales, stores)).select(*schemas.GOLD)
 
 

@@ -16,6 +16,7 @@ from storelens.operators.reshape import union_feeds
 from storelens.plans import bronze, export, gold, silver, tables
 from storelens.plans.refresh import Refresh
 from storelens.plans.trusted import publish_trusted
+from storelens.quality.checks import ExpectedCounts
 from storelens.sources.csv import ROWS_PER_FILE, read_typed_csv
 from storelens.sources.lake import Lake, Report, open_lake
 from storelens.sources.parallel import run_together
@@ -113,12 +114,16 @@ def gold_store_hour(spark: SparkSession, data_dir: str, root: str | None = None)
 
 
 def gold_validation(
-    spark: SparkSession, data_dir: str, root: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    expected: ExpectedCounts | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Check stored Gold against Silver: its size, its key, its bills, its money and its columns."""
     lake = open_lake(spark, root)
     _store_layers(lake, data_dir)
-    return gold.validate_gold(lake, strict=strict)
+    return gold.validate_gold(lake, expected, strict)
 
 
 def sensor_coverage(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from storelens.schemas import Schema, ddl
 
-ROWS_PER_FILE = 2_000_000
+ROWS_PER_FILE = 1_000_000
 
 # Spark's defaults would trim padding, escape quotes with backslashes and cut times to
 # milliseconds.
