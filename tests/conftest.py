@@ -24,6 +24,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "3",
+            "spark.driver.memory": "4g",
             # Tests are too short for the optimising compiler to pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1",
             # Its clocks change within the trading period, which must not show in any result.
