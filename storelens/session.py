@@ -8,7 +8,7 @@ _LOCAL_JVM = "-XX:+UseParallelGC -Xms4g -XX:MetaspaceSize=512m -XX:ReservedCodeC
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column doubles the time to build a plan.
+    # Recording the Python call site of every column slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lookups leave hot keys to adaptive execution, which splits them at run time.
     "spark.sql.adaptive.enabled": "true",
