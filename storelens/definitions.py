@@ -12,6 +12,9 @@ from pathlib import Path
 _MACRO = re.compile(r"@(\w+)\(([\w.]+)\)")
 _RELATION = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
+# Through text, because a direct cast would keep a large double's binary error.
+_EXACT = "CAST(CAST(<x> AS VARCHAR) AS DECIMAL(24, 6))"
+
 
 def _reading(shape: str, kind: str) -> str:
     return rf"try_cast(regexp_extract(<x>, '^[\s\v]*({shape})[\s\v]*$', 1) AS {kind})"
@@ -23,9 +26,9 @@ _MACROS = {
     "date": _reading(r"\d{4}-\d\d-\d\d", "DATE"),
     "time": _reading(r"\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d+)?", "TIMESTAMP"),
     "amount": _reading(r"[+-]?(\d+\.?\d*|\.\d+)", "DOUBLE"),
-    "exact": "CAST(<x> AS DECIMAL(24, 6))",
+    "exact": _EXACT,
     "total": "CAST(coalesce(sum(<x>), 0) AS BIGINT)",
-    "money": "CAST(coalesce(round(sum(CAST(<x> AS DECIMAL(24, 6))), 2), 0) AS DOUBLE)",
+    "money": f"CAST(coalesce(round(sum({_EXACT}), 2), 0) AS DOUBLE)",
 }
 
 

@@ -1,5 +1,7 @@
 """Estimates stay within their error bounds of exact counts."""
 
+from datetime import timedelta
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ def bills(folder):
 
 
 def mondays(times):
-    return times.dt.to_period("W").dt.start_time.dt.date
+    return times.dt.date.map(lambda day: day - timedelta(day.weekday()), na_action="ignore")
 
 
 def test_distinct_bills_per_day_week_and_overall(spark, folder):
