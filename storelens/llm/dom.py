@@ -20,6 +20,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_QUALIFIER = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with|without)[-_]\S*")
 _ENDLESS_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -101,10 +102,13 @@ def _attributes(text: str) -> dict[str, str]:
 
 @lru_cache(maxsize=1024)
 def _style(tag: str, attribute_text: str) -> _Style:
-    """Names count by their words and not their numbers, so "post-17" merges with "post-18"."""
+    """Names count by their words and not their numbers, so "post-17" merges with "post-18".
+
+    Names such as "has-comments" or "tag-social" do not say what an element is, and are left out.
+    """
     attributes = _attributes(attribute_text)
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    words = {word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names))}
     furniture = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
     header = not _HEADER_WORDS.isdisjoint([tag, *words])
     return _Style(".".join([tag, *sorted(words)]), attributes.get("role"), furniture, header)
@@ -233,7 +237,7 @@ class Page:
         return chars
 
     def _mark_furniture(self) -> None:
-        """A name like "with-sidebar" is no furniture if it wraps a title and most of the text."""
+        """A name like "sidebar-layout" is no furniture if it wraps a title and most of the text."""
         chars = self._telling_chars()
         titled = {block.node for block in self.blocks if block.is_title}
         for number in range(len(self.nodes) - 1, 0, -1):

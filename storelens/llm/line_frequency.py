@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.llm import rows
-from storelens.llm.text_measures import MEASURES, measure_text
+from storelens.llm.text_measures import MEASURES, measure_texts
+from storelens.llm.workers import per_text
 from storelens.operators.joins import lookup
+from storelens.schemas import ddl
 from storelens.sources.scratch import materialize
 
 
@@ -73,10 +75,11 @@ def judge_documents(
     notes = materialize(_frequent_lines(docs, F.col(host), rules))
     name = rows.spare_name(docs, "_own")
     own = F.col(name)
+    measured = per_text(docs.sparkSession, measure_texts, ddl(dict.fromkeys(MEASURES, "long")))
     facts = F.struct(
         rows.document_key(F.col(host)).alias("key"),
         F.length(rows.text_of()).alias("chars"),
-        measure_text(docs.sparkSession, rows.text_of()).alias("measures"),
+        measured(rows.text_of()).alias("measures"),
     )
 
     def verdict(note: Column) -> dict[str, Column]:

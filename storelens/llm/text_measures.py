@@ -3,9 +3,6 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
-
-from storelens.llm.workers import per_text
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SYMBOL = "[#*$%&|<>]"
@@ -42,7 +39,12 @@ def _owners_of_repeated_words(words: pa.Array, owners: np.ndarray) -> np.ndarray
     return owners[covered]
 
 
-def _measure(texts: pa.Array) -> pa.StructArray:
+def measure_texts(texts: pa.Array) -> pa.StructArray:
+    """The ``MEASURES`` of each non-null text.
+
+    They count its words, the code points in them, its markup symbols, its lines with a word that
+    equal an earlier line, and its words inside a three-word window that occurs more than once.
+    """
     words, owners = _with_words(pc.ascii_split_whitespace(texts))
     counts = [
         np.bincount(owners, minlength=len(texts)),
@@ -52,12 +54,3 @@ def _measure(texts: pa.Array) -> pa.StructArray:
         np.bincount(_owners_of_repeated_words(words, owners), minlength=len(texts)),
     ]
     return pa.StructArray.from_arrays([count.astype(np.int64) for count in counts], MEASURES)
-
-
-def measure_text(spark: SparkSession, text: Column) -> Column:
-    """A struct of the ``MEASURES`` of a non-null text.
-
-    They count its words, the code points in them, its markup symbols, its lines with a word that
-    equal an earlier line, and its words inside a three-word window that occurs more than once.
-    """
-    return per_text(spark, _measure, ", ".join(f"{name} long" for name in MEASURES))(text)
