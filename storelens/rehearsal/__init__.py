@@ -1 +1 @@
-"""Feeds with known defects, for rehearsing the cleaning and its checks at a chain's real size."""
+"""Known defects planted in a chain's own rows, for rehearsing the cleaning and its checks."""

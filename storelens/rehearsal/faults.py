@@ -53,11 +53,9 @@ def plant_sensor_faults(readings: DataFrame, ordinal: Column) -> DataFrame:
     )
 
 
-def in_duplicated_hour(period: Period, count: int | None = None) -> Column:
-    """Whether a row lies in an hour whose first bill is sent twice, or in the first ``count``."""
-    day = store_day_number(period)
-    chosen = (F.col("hour") == DUPLICATE_HOUR) & _falls_on(day, [DUPLICATE_DAYS])
-    return chosen if count is None else chosen & (day < count * DUPLICATE_DAYS[0])
+def in_duplicated_hour(period: Period) -> Column:
+    """Whether a row lies in an hour whose first bill is sent twice."""
+    return (F.col("hour") == DUPLICATE_HOUR) & _falls_on(store_day_number(period), [DUPLICATE_DAYS])
 
 
 def plant_duplicates(bills: DataFrame, numbered_stores: DataFrame, period: Period) -> DataFrame:

@@ -7,13 +7,10 @@ from storelens import schemas
 from storelens.layers.store_hours import usable_hours
 from storelens.operators.joins import lookup
 from storelens.rehearsal import faults
-from storelens.rehearsal.synthesis import Rehearsal, generate_raw
 from storelens.rules import REPORTING_PERIOD, STORE_HOUR, Period
 from storelens.sources.scratch import materialize
 from storelens.views import Chain
 
-FULL_SIZE = Rehearsal(REPORTING_PERIOD, duplicates=None)
-
 
 def inject_sensor_faults(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
@@ -35,15 +32,3 @@ def inject_duplicate_bills(
     bills = materialize(chain.silver_bills().select(*schemas.BILL))
     positions = faults.number_stores(chain.stores().select("store_id"))
     return faults.plant_duplicates(bills, positions, period)
-
-
-def rehearsal_footfall(
-    spark: SparkSession, data_dir: str, plan: Rehearsal = FULL_SIZE
-) -> DataFrame:
-    """Make a door-counter feed with known faults for every listed store, to rehearse a load."""
-    return generate_raw(Chain(spark, data_dir).stores(), plan)["footfall"]
-
-
-def rehearsal_bills(spark: SparkSession, data_dir: str, plan: Rehearsal = FULL_SIZE) -> DataFrame:
-    """Make the matching bill feed, with known duplicates, unlisted stores and night-time bills."""
-    return generate_raw(Chain(spark, data_dir).stores(), plan)["bills"]
