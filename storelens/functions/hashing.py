@@ -1,6 +1,5 @@
-"""Fingerprints of rows, and random draws that are a pure function of a row's key."""
+"""Fingerprints of rows and of whole tables."""
 
-import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -13,16 +12,8 @@ def row_hash(names: Iterable[str]) -> Column:
     return F.sha2(F.concat_ws("||", *fields), 256)
 
 
-def uniform_draw(seed: int, purpose: str, *key: str) -> Column:
-    """A value strictly between 0 and 1.
-
-    Unlike ``rand``, it stays the same under any partitioning and when a task is retried.
-    """
-    top_bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(purpose), *key), 12)
-    return (top_bits + 0.5) / 2.0**52
-
-
-def normal_draw(seed: int, purpose: str, *key: str) -> Column:
-    """A standard normal value, from two uniform draws by the Box-Muller transform."""
-    radius = F.sqrt(-2 * F.log(uniform_draw(seed, f"{purpose} radius", *key)))
-    return radius * F.cos(math.tau * uniform_draw(seed, f"{purpose} angle", *key))
+def content_fingerprint(names: Iterable[str]) -> Column:
+    """Aggregate: a short text that changes with any row or repeat of one, but not with order."""
+    columns = [F.col(f"`{name}`") for name in names]
+    hashes = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20,0)")
+    return F.substring(F.md5(F.concat_ws(" ", F.count("*"), F.sum(hashes))), 1, 16)

@@ -11,6 +11,7 @@ ERROR_CODE = "ERR"
 
 # Verdicts on a bill.
 ACCEPTED = "accepted"
+REJECTED = "rejected"
 UNKNOWN_STORE = "unknown_store"
 OUTSIDE_TRADING_HOURS = "outside_trading_hours"
 
@@ -46,6 +47,10 @@ class Period:
         if self.days < 1:
             raise ValueError(f"a period needs at least one day, got {self.days}")
 
+    @classmethod
+    def spanning(cls, first: date, last: date) -> "Period":
+        return cls(first, (last - first).days + 1)
+
     @property
     def last(self) -> date:
         return self.start + timedelta(days=self.days - 1)

@@ -27,9 +27,9 @@ def csv_writer(rows: DataFrame, rows_per_file: int | None = ROWS_PER_FILE) -> Da
     return rows.write.format("csv").mode("overwrite").options(**_WRITING, **options)
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace a folder with CSV files of bounded length."""
-    csv_writer(rows).save(folder)
+def write_csv(rows: DataFrame, folder: str, append: bool = False) -> None:
+    """Replace a folder with CSV files of bounded length, or add them to it."""
+    csv_writer(rows).save(folder, mode="append" if append else "overwrite")
 
 
 def read_raw_csv(spark: SparkSession, folder: str, multiline: bool = True) -> DataFrame:
@@ -41,13 +41,15 @@ def read_raw_csv(spark: SparkSession, folder: str, multiline: bool = True) -> Da
     return spark.read.options(**_READING).csv(folder, multiLine=multiline)
 
 
-def read_typed_csv(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
+def read_typed_csv(
+    spark: SparkSession, folder: str | list[str], schema: Schema, multiline: bool = True
+) -> DataFrame:
     """Read a folder with declared types. A wrong header or a wrong value fails the read."""
-    return spark.read.options(**_READING_TYPED).csv(folder, ddl(schema))
+    return spark.read.options(**_READING_TYPED).csv(folder, ddl(schema), multiLine=multiline)
 
 
-def stream_typed_csv(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
+def stream_typed_csv(spark: SparkSession, folder: str, schema: Schema, **options: int) -> DataFrame:
     """Like :func:`read_typed_csv`, as a stream of the files that land in the folder."""
     # By default, Spark would pass over a file that is a week older than the newest one.
-    reader = spark.readStream.options(**_READING_TYPED, maxFileAge="36500d")
+    reader = spark.readStream.options(**_READING_TYPED, maxFileAge="36500d", **options)
     return reader.csv(folder, ddl(schema))

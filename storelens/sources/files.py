@@ -1,5 +1,6 @@
 """The few folder and small-file operations that jobs need, on any file system Spark can reach."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ class Location:
     path: str
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def qualified(self) -> str:
@@ -26,18 +27,43 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def size(self) -> int:
+        """The bytes of all files at or under the path; 0 if there is nothing."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
+
+    def modified_at(self) -> int:
+        """The file's time of modification, in milliseconds."""
+        file_system, path = self._resolve()
+        return file_system.getFileStatus(path).getModificationTime()
+
+    def set_modified_at(self, milliseconds: int) -> None:
+        file_system, path = self._resolve()
+        file_system.setTimes(path, milliseconds, -1)
+        if self.modified_at() != milliseconds:
+            raise OSError(f"the file system of {self.path} does not keep times of modification")
+
+    def data_files(self) -> list["Location"]:
+        """The files directly in the folder by name, without markers and checksums."""
+        file_system, path = self._resolve()
+        names = sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        return [
+            Location(self.spark, f"{self.path}/{name}") for name in names if name[0] not in "._"
+        ]
+
     def make_folder(self) -> None:
         file_system, path = self._resolve()
         if not file_system.mkdirs(path):
             raise OSError(f"cannot create {self.path}")
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that is removed when the application ends."""
+    def make_temporary_folder(self) -> Callable[[], object]:
+        """Create a new folder. It is removed when the application ends, or the result is called."""
         if self.exists():
             raise FileExistsError(self.path)
         self.make_folder()
         file_system, path = self._resolve()
         file_system.deleteOnExit(path)
+        return lambda: file_system.delete(path, True)
 
     def read_text(self) -> str:
         file_system, path = self._resolve()

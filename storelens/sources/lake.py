@@ -3,6 +3,7 @@
 import hashlib
 import json
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -60,24 +61,31 @@ class Lake:
             return self.spark.range(1).select(*columns).limit(0)
         return self.spark.read.load(self.path(table), self.format, schema and ddl(schema))
 
-    def write(self, table: str, rows: DataFrame, /, **measures: Column) -> Report:
+    def write(
+        self, table: str, rows: DataFrame, /, partition_by: Sequence[str] = (), **measures: Column
+    ) -> Report:
         """Replace a table. Reports its ``rows`` and further aggregates, taken while writing."""
         observed = Observation()
         named = [measure.alias(name) for name, measure in measures.items()]
-        counted = rows.observe(observed, F.count("*").alias("rows"), *named)
-        counted.write.save(self.path(table), self.format, mode="overwrite")
-        report = observed.get
-        log.info("stored %s: %s", table, report)
-        return report
+        writer = rows.observe(observed, F.count("*").alias("rows"), *named).write
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+        writer.save(self.path(table), self.format, mode="overwrite")
+        return observed.get
 
-    def store(self, table: str, rows: DataFrame, /, **measures: Column) -> DataFrame:
+    def store(self, table: str, rows: DataFrame) -> DataFrame:
         """Like :meth:`write`, but return the table as stored."""
-        self.write(table, rows, **measures)
+        self.write(table, rows)
         return self.spark.read.load(self.path(table), self.format, rows.schema)
 
     def record(self, entry: str, content: Report) -> None:
         """Keep a small note on a job's progress beside the tables."""
-        self._journal(entry).write_text(json.dumps(content))
+        self._journal(entry).write_text(json.dumps(content, default=str))
+
+    def report(self, subject: str, content: Report) -> Report:
+        """Log what a job found, and keep it as the note ``reports/<subject>``."""
+        log.info("%s: %s", subject, content)
+        self.record(f"reports/{subject}", content)
+        return content
 
     def recall(self, entry: str) -> Report | None:
         """A note kept by :meth:`record`; None if it is missing or was only partly written."""
@@ -91,6 +99,6 @@ class Lake:
         return Location(self.spark, self.path(f"journal/{entry}.json"))
 
 
-def open_lake(spark: SparkSession, root: str | None = None) -> Lake:
+def open_lake(spark: SparkSession, root: str | None = None, table_format: str = "parquet") -> Lake:
     """The lake at ``root``, or an empty one in scratch space for a run that keeps nothing."""
-    return Lake(spark, root or scratch_folder(spark))
+    return Lake(spark, root or scratch_folder(spark), table_format)

@@ -1,6 +1,9 @@
 """Working space on shared storage, so that intermediate results outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,8 @@ from storelens.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -24,18 +29,36 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
+def _new_location(spark: SparkSession) -> Location:
+    return Location(spark, f"{shared_folder(spark)}/storelens-{uuid4().hex}")
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder in the shared folder. It lasts as long as the application."""
-    path = f"{shared_folder(spark)}/storelens-{uuid4().hex}"
-    Location(spark, path).make_temporary_folder()
-    return path
+    location = _new_location(spark)
+    location.make_temporary_folder()
+    return location.path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, owner: ExitStack | None = None) -> DataFrame:
     """Compute rows once into a scratch table and read them from there.
 
-    This cuts the lineage, and later joins are planned on the true size of the result.
+    This cuts the lineage, and later joins are planned on the true size of the result. The table
+    lasts until its ``owner`` is closed, by default the enclosing :func:`scratch_scope`, or else as
+    long as the application.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    location, owner = _new_location(rows.sparkSession), owner or _scope.get()
+    remove = location.make_temporary_folder()
+    if owner:
+        owner.callback(remove)
+    path = f"{location.path}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch tables of a block at its end. Its results must be stored elsewhere."""
+    with ExitStack() as owner:
+        owner.callback(_scope.reset, _scope.set(owner))
+        yield

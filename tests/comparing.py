@@ -32,6 +32,11 @@ def file_stamps(folder: str) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}
 
 
+def data_files(folder: str) -> dict[Path, int]:
+    """Like :func:`file_stamps`, without markers, checksums and notes."""
+    return {file: stamp for file, stamp in file_stamps(folder).items() if file.match("part-*")}
+
+
 def _in_order(rows: pa.Table | DataFrame) -> pa.Table:
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))

@@ -173,3 +173,9 @@ def messy_feeds(folder: Path, seed: int = 0) -> str:
         bill_files=_uploads(),
         store_snapshots=mess.snapshots(),
     )
+
+
+def feed_rows(folder: str) -> dict[str, list[tuple]]:
+    """The rows of a folder's feeds, in the form that :func:`write_feeds` takes."""
+    tables = {feed: pq.read_table(f"{folder}/{feed}.parquet") for feed in FEED_SCHEMAS}
+    return {feed: [*zip(*table.to_pydict().values())] for feed, table in tables.items()}
