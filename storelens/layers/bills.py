@@ -10,6 +10,7 @@ from storelens.operators.dedup import dedup_latest
 from storelens.rules import (
     ACCEPTED,
     OUTSIDE_TRADING_HOURS,
+    REJECTED,
     TRADING_HOURS,
     UNKNOWN_STORE,
     TradingHours,
@@ -76,6 +77,14 @@ def rejected_bills(judged: DataFrame) -> DataFrame:
     return judged.where(F.isnotnull("reject_reason")).select(*schemas.BILL_REJECTS)
 
 
+def with_verdict(judged: DataFrame) -> DataFrame:
+    """Add the ``verdict`` to store bills by. Only rejects keep the columns that explain it."""
+    rejected = F.isnotnull("reject_reason")
+    reasons = [name for name in schemas.BILL_REJECTS if name not in schemas.SILVER_BILLS]
+    explained = judged.withColumns({name: F.when(rejected, F.col(name)) for name in reasons})
+    return explained.withColumn("verdict", F.when(rejected, REJECTED).otherwise(ACCEPTED))
+
+
 def clean_bills(
     bronze: DataFrame, stores: DataFrame, hours: TradingHours = TRADING_HOURS
 ) -> tuple[DataFrame, DataFrame]:

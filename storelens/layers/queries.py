@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.layers import stores
+from storelens.layers.store_hours import numbered_bills
 from storelens.layers.uploads import combine_bill_feeds
-from storelens.operators.reshape import expand_counts
-from storelens.rules import REPORTING_PERIOD, STORE_HOUR, Period
+from storelens.rules import REPORTING_PERIOD, Period
 from storelens.views import Chain
 
 
@@ -29,5 +29,4 @@ def union_bill_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expand_bill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn hourly counts into one numbered row per bill, for tools that need that grain."""
-    counts = Chain(spark, data_dir).trusted().select(*STORE_HOUR, "bills")
-    return expand_counts(counts, "bills", "bill_number").select(*STORE_HOUR, "bill_number", "bills")
+    return numbered_bills(Chain(spark, data_dir).trusted())

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from storelens import schemas
 from storelens.functions.clock import is_weekend
-from storelens.functions.money import money_total
+from storelens.functions.money import exact_total, money_total
 from storelens.layers.bills import with_time_buckets
 from storelens.layers.readings import has_visitors
 from storelens.layers.stores import enrich_with_stores, known_stores
 from storelens.operators.joins import lookup
+from storelens.operators.reshape import expand_counts
 from storelens.rules import STORE_HOUR
 
 
@@ -32,6 +33,11 @@ def hourly_sales(bills: DataFrame, *measures: Column) -> DataFrame:
     )
 
 
+def exact_bill_totals() -> list[Column]:
+    """Aggregates for reconciling: the ``bill_rows`` with or without an id, and their ``amount``."""
+    return [F.count("*").alias("bill_rows"), exact_total("bill_amount").alias("amount")]
+
+
 def conform_footfall(silver: DataFrame) -> DataFrame:
     """Narrow readings to what Gold keeps. Here the count alone decides ``sensor_ok``."""
     return silver.select(
@@ -88,3 +94,9 @@ def trusted_store_hours(latest: DataFrame, sales: DataFrame, stores: DataFrame)
     hours = lookup(with_sales, known_stores(stores), ["store_id"], "inner")
     further = [name for name in sales.columns if name not in schemas.GOLD]
     return with_conversion_rate(hours).select(*schemas.GOLD, *further)
+
+
+def numbered_bills(hours: DataFrame) -> DataFrame:
+    """A row for each of an hour's ``bills``, with its ``bill_number`` from 1."""
+    counts = hours.select(*STORE_HOUR, "bills")
+    return expand_counts(counts, "bills", "bill_number").select(*STORE_HOUR, "bill_number", "bills")

@@ -6,30 +6,28 @@ from pyspark.sql import functions as F
 from storelens.functions import csv_text
 from storelens.layers.lineage import with_row_hash
 from storelens.operators.joins import lookup
-from storelens.operators.reshape import spread, union_feeds
+from storelens.operators.reshape import union_feeds
 from storelens.schemas import BILL_TEXT
+from storelens.sources.scratch import materialize
 
 LOADED = "loaded"
 
-_LONG_FILE_BYTES = 2**20
-
 
 def _header() -> Column:
     fields = csv_text.split_fields(csv_text.first_line(F.col("content")))
     return F.transform(fields, csv_text.field_value)
 
 
-def _data_lines(files: DataFrame, *keep: str) -> DataFrame:
-    """``line_number`` and ``fields`` of each non-blank line below the header.
+def _holds_row(line: Column, offset: Column) -> Column:
+    return (offset > 0) & (F.trim(line) != "")
 
-    The lines of a long file are spread before they are parsed. All others stay where they are.
-    """
+
+def _data_lines(files: DataFrame, *keep: str) -> DataFrame:
+    """``line_number`` and ``fields`` of each non-blank line below the header."""
     lines = F.posexplode(csv_text.split_lines(F.col("content"))).alias("offset", "line")
-    is_long = F.octet_length("content") > _LONG_FILE_BYTES
-    short, long = (files.where(size).select(*keep, lines) for size in (~is_long, is_long))
     return (
-        short.unionByName(spread(long, "file_id", "offset"))
-        .where((F.col("offset") > 0) & (F.trim("line") != ""))
+        files.select(*keep, lines)
+        .where(_holds_row(F.col("line"), F.col("offset")))
         .select(
             *keep,
             (F.col("offset") + 1).alias("line_number"),
@@ -42,45 +40,43 @@ def _field(position: Column | int) -> Column:
     return csv_text.field_value(F.get("fields", position))
 
 
-def file_verdicts(files: DataFrame) -> DataFrame:
+def file_verdicts(files: DataFrame, *measures: Column) -> DataFrame:
     """The ``status`` of each file: ``empty``, ``bad_header``, ``repeat`` or ``loaded``.
 
     A repeat has the content of an earlier upload, which ``repeat_of`` names; file names play no
-    role. Contents are compared by digest, so the text itself is not shuffled.
+    role. Contents are read once, for their digests and any named ``measures``, and never shuffled.
     """
     defect = (
         F.when(_header().eqNullSafe(F.lit(list(BILL_TEXT))), None)
         .when(csv_text.is_blank(F.col("content")), "empty")
         .otherwise("bad_header")
     )
-    uploads = files.withColumn("digest", F.sha2("content", 256))
+    facts = F.sha2("content", 256).alias("digest"), defect.alias("defect"), *measures
+    uploads = materialize(files.select("file_id", "file_name", "received_at", *facts))
     originals = uploads.groupBy("digest").agg(
         F.min_by("file_id", F.struct("received_at", "file_id")).alias("original")
     )
-    checked = uploads.select("file_id", "file_name", "digest", defect.alias("defect"))
     is_repeat = F.isnull("defect") & (F.col("original") != F.col("file_id"))
-    return lookup(checked, originals, ["digest"]).select(
+    return lookup(uploads, originals, ["digest"]).select(
         "file_id",
         "file_name",
         F.coalesce("defect", F.when(is_repeat, "repeat"), F.lit(LOADED)).alias("status"),
         F.when(is_repeat, F.col("original")).alias("repeat_of"),
+        *files.select(*measures).columns,
     )
 
 
 def audit_files(files: DataFrame) -> DataFrame:
     """Each file's verdict, with its numbers of data lines and of lines of the wrong width."""
-    width = F.size("fields")
-    counts = {
-        "data_lines": F.count("*"),
-        "short_lines": F.count_if(width < len(BILL_TEXT)),
-        "long_lines": F.count_if(width > len(BILL_TEXT)),
+    lines = F.filter(csv_text.split_lines(F.col("content")), _holds_row)
+    widths = F.transform(lines, lambda line: F.size(csv_text.split_fields(line)))
+    kinds = {
+        "data_lines": F.col("widths"),
+        "short_lines": F.filter("widths", lambda width: width < len(BILL_TEXT)),
+        "long_lines": F.filter("widths", lambda width: width > len(BILL_TEXT)),
     }
-    per_file = (
-        _data_lines(files, "file_id")
-        .groupBy("file_id")
-        .agg(*[count.alias(name) for name, count in counts.items()])
-    )
-    return file_verdicts(files).join(per_file, "file_id", "left").fillna(0, list(counts))
+    counts = [F.size(kind).cast("bigint").alias(name) for name, kind in kinds.items()]
+    return file_verdicts(files.withColumn("widths", widths), *counts)
 
 
 def uploaded_bills(files: DataFrame) -> DataFrame:

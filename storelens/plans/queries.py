@@ -4,57 +4,52 @@ Each stores its tables under ``root`` and returns what it stored. Without a root
 scratch space and last as long as the application.
 """
 
-import logging
 from contextlib import suppress
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens import schemas
+from storelens.functions.hashing import content_fingerprint
 from storelens.operators.reshape import union_feeds
-from storelens.plans import bronze, export, gold, silver, tables
+from storelens.plans import bronze, export, gold, silver, stages, tables
 from storelens.plans.refresh import Refresh
 from storelens.plans.trusted import publish_trusted
 from storelens.quality.checks import ExpectedCounts
-from storelens.sources.csv import ROWS_PER_FILE, read_typed_csv
 from storelens.sources.lake import Lake, Report, open_lake
-from storelens.sources.parallel import run_together
-from storelens.sources.scratch import materialize
+from storelens.sources.scratch import materialize, scratch_scope
 from storelens.views import Chain
 
-log = logging.getLogger(__name__)
-
 LOAD_TIME = datetime(2024, 4, 4)
 
 
-class _Stopped(Exception):
+class DrillStop(Exception):
     """The deliberate stop of a restart drill."""
 
 
-def _land(lake: Lake, data_dir: str, leave_out: tuple[str, ...] = ()) -> str:
-    chain = Chain(lake.spark, data_dir)
-    feeds = {feed: chain.feed(f"raw_{feed}").drop(*leave_out) for feed in bronze.FEEDS}
-    bronze.land_feeds(feeds, lake.path("landing"))
-    return lake.path("landing")
+@dataclass(frozen=True)
+class FailingLake(Lake):
+    """A lake for restart drills, whose write of one table breaks off after part of the rows."""
 
+    failing_table: str = tables.GOLD
 
-def _store_layers(lake: Lake, data_dir: str) -> None:
-    chain = Chain(lake.spark, data_dir)
-    run_together(
-        lake.spark,
-        lambda: lake.write(tables.SILVER_BILLS, chain.silver_bills()),
-        lambda: silver.store_footfall(lake, chain.bronze_footfall()),
-        lambda: lake.write(tables.BRONZE_STORES, chain.bronze_stores()),
-    )
-    gold.store_gold(lake)
+    def within(self, folder: str) -> Lake:
+        return Lake(self.spark, self.path(folder), self.format)
+
+    def write(self, table: str, rows: DataFrame, /, *layout, **measures) -> Report:
+        if table != self.failing_table:
+            return super().write(table, rows, *layout, **measures)
+        super().write(table, rows.where(F.xxhash64("*") % 2 == 0), *layout)
+        raise DrillStop(table)
 
 
-def _export(lake: Lake, data_dir: str, folder: str, rows_per_file: int | None) -> Report:
-    """Store Gold, export it, and store the list of exported files beside the folder."""
-    stored = lake.store(tables.GOLD, Chain(lake.spark, data_dir).gold())
-    files = export.export_sorted_csv(stored, lake.path(folder), rows_per_file=rows_per_file)
-    return lake.write(f"{folder}_files", files, size_bytes=F.sum("size_bytes"))
+def _export(lake: Lake, folder: str, files: int) -> Report:
+    """Export stored Gold, and store the list of exported files beside the folder."""
+    stored = lake.read(tables.GOLD, schemas.GOLD)
+    listing = export.export_sorted_csv(lake, stored, folder, files=files)
+    return lake.write(f"{folder}_files", listing, size_bytes=F.sum("size_bytes"))
 
 
 def bronze_ingest(
@@ -62,10 +57,12 @@ def bronze_ingest(
 ) -> DataFrame:
     """Land the three feeds as CSV and store them unchanged in Bronze; return each row's lineage."""
     lake = open_lake(spark, root)
-    bronze.store_bronze(lake, _land(lake, data_dir, leave_out=("received_at",)), at)
+    landing = bronze.land_chain(lake, Chain(spark, data_dir), leave_out=["received_at"])
+    bronze.store_bronze(lake, landing, at)
+    lineage = {"store_id": "string", **schemas.LINEAGE}
     return union_feeds(
         *[
-            lake.read(table).select(F.lit(feed).alias("feed"), "store_id", *schemas.LINEAGE)
+            lake.read(table, lineage).select(F.lit(feed).alias("feed"), *lineage)
             for feed, table in bronze.FEEDS.items()
         ]
     )
@@ -75,42 +72,42 @@ def bill_files_ingest(spark: SparkSession, data_dir: str, root: str | None = Non
     """Store till uploads in Bronze, refusing wrong headers and files that came before."""
     lake = open_lake(spark, root)
     bronze.store_uploads(lake, Chain(spark, data_dir).feed("bill_files"))
-    return lake.read(tables.BRONZE_UPLOADS)
+    return tables.read(lake, tables.BRONZE_UPLOADS)
 
 
 def silver_footfall(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store every reading typed, with offline counts blanked and the usable ones flagged."""
     lake = open_lake(spark, root)
     silver.store_footfall(lake, Chain(spark, data_dir).bronze_footfall())
-    return lake.read(tables.SILVER_FOOTFALL).drop("_source_file")
+    return tables.read(lake, tables.SILVER_FOOTFALL).drop("_source_file")
 
 
 def footfall_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the readings that hold the counter's error code, for whoever repairs the counters."""
     lake = open_lake(spark, root)
     silver.store_quarantine(lake, Chain(spark, data_dir).bronze_footfall())
-    return lake.read(tables.FOOTFALL_QUARANTINE).drop("_source_file")
+    return tables.read(lake, tables.FOOTFALL_QUARANTINE).drop("_source_file")
 
 
 def silver_bills(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the newest copy of each bill made by a known store within trading hours."""
     lake, chain = open_lake(spark, root), Chain(spark, data_dir)
     silver.store_bills(lake, chain.bronze_bills(), chain.stores())
-    return lake.read(tables.SILVER_BILLS).drop("_source_file")
+    return tables.read(lake, tables.SILVER_BILLS).drop("_source_file")
 
 
 def bill_rejects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the bills that Silver turns away, with the reason and the facts behind it."""
     lake = open_lake(spark, root)
     silver.store_rejects(lake, Chain(spark, data_dir).judged_bills())
-    return lake.read(tables.BILL_REJECTS).drop("_source_file")
+    return tables.read(lake, tables.BILL_REJECTS).drop("_source_file")
 
 
 def gold_store_hour(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the fact table: each reading with its store, bills, revenue and conversion rate."""
     lake = open_lake(spark, root)
-    _store_layers(lake, data_dir)
-    return lake.read(tables.GOLD)
+    gold.store_layers(lake, Chain(spark, data_dir))
+    return tables.read(lake, tables.GOLD)
 
 
 def gold_validation(
@@ -122,7 +119,7 @@ def gold_validation(
 ) -> DataFrame:
     """Check stored Gold against Silver: its size, its key, its bills, its money and its columns."""
     lake = open_lake(spark, root)
-    _store_layers(lake, data_dir)
+    gold.store_layers(lake, Chain(spark, data_dir))
     return gold.validate_gold(lake, expected, strict)
 
 
@@ -130,27 +127,26 @@ def sensor_coverage(spark: SparkSession, data_dir: str, root: str | None = None)
     """Confirm that stored Gold holds every reading, and count the hours fit for analysis."""
     lake, chain = open_lake(spark, root), Chain(spark, data_dir)
     lake.write(tables.GOLD, chain.gold())
-    log.info("a preview of Gold: %s", gold.preview_rows(lake).collect())
+    lake.report("gold_preview", {"rows": gold.preview_rows(lake).toArrow().to_pylist()})
     return gold.confirm_coverage(lake, chain.feed("raw_footfall").count())
 
 
 def trusted_store_hour(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish one checked row per store-hour, quarantining what dirty feeds leave over."""
-    chain = Chain(spark, data_dir)
-    bills = materialize(chain.silver_bills())
-    return publish_trusted(open_lake(spark, root), chain.silver_footfall(), bills, chain.stores())
+    lake, chain = open_lake(spark, root), Chain(spark, data_dir)
+    with scratch_scope():
+        bills = materialize(chain.silver_bills())
+        return publish_trusted(lake, chain.silver_footfall(), bills, chain.stores())
 
 
 def gold_csv_export(
-    spark: SparkSession,
-    data_dir: str,
-    root: str | None = None,
-    rows_per_file: int | None = ROWS_PER_FILE,
+    spark: SparkSession, data_dir: str, root: str | None = None, files: int = export.ONE_FILE
 ) -> DataFrame:
-    """Export Gold as sorted CSV, in one file unless it outgrows that; return it as read back."""
+    """Export Gold as one sorted CSV file, or on request as ordered parts, and read it back."""
     lake = open_lake(spark, root)
-    _export(lake, data_dir, tables.SORTED_EXPORT, rows_per_file)
-    return read_typed_csv(spark, lake.path(tables.SORTED_EXPORT), schemas.GOLD)
+    lake.write(tables.GOLD, Chain(spark, data_dir).gold())
+    _export(lake, tables.SORTED_EXPORT, files)
+    return export.read_export(lake)
 
 
 def gold_export_manifest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -159,43 +155,49 @@ def gold_export_manifest(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def gold_export_load(
-    spark: SparkSession, data_dir: str, root: str | None = None, table: str = "store_hour"
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    table: str = "store_hour",
+    files: int = export.FILE_PER_SHUFFLE_PARTITION,
 ) -> DataFrame:
     """Load the export into a named table, retry the load, and total the table by city.
 
-    An export is all of Gold, so it is staged once per ``table``. Name a new one for a newer Gold.
+    An export is all of Gold. The same Gold is staged once, and a changed one replaces the table.
     """
-    lake, staged = open_lake(spark, root), f"export/staged/{table}"
-    if lake.recall(staged) is None:
-        lake.record(staged, _export(lake, data_dir, staged, ROWS_PER_FILE))
+    lake, rows = open_lake(spark, root), Chain(spark, data_dir).gold()
+    content = lake.write(tables.GOLD, rows, content=content_fingerprint(schemas.GOLD))["content"]
+    staged = f"export/staged/{content}"
+    if lake.recall(f"{staged}_files") is None:
+        lake.record(f"{staged}_files", _export(lake, staged, files))
     export.load_staged_gold(lake, lake.path(staged), table)
     loaded = export.load_staged_gold(lake, lake.path(staged), table)
     return export.city_control_totals(spark.table(loaded))
 
 
 def full_refresh(
-    spark: SparkSession, data_dir: str, root: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    strict: bool = False,
+    table_format: str = "parquet",
+    files: int = export.FILE_PER_SHUFFLE_PARTITION,
 ) -> DataFrame:
     """Run the whole job from CSV to the export, and report each output's rows and money."""
-    lake = open_lake(spark, root)
-    refresh = Refresh(lake, _land(lake, data_dir), strict)
+    lake = open_lake(spark, root, table_format)
+    landing = bronze.land_chain(lake, Chain(spark, data_dir))
+    refresh = Refresh(lake, landing, strict, export_files=files)
     refresh.run()
     return refresh.summary().select("output_name", "row_count", "amount")
 
 
-def full_refresh_resume(
-    spark: SparkSession, data_dir: str, root: str | None = None, stop_in: str = "gold"
-) -> DataFrame:
-    """Drill a restart: stop the job inside a stage, resume it, and show who wrote each output."""
-
-    def stop(stage: str) -> None:
-        if stage == stop_in:
-            raise _Stopped(stage)
-
+def full_refresh_resume(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Drill a restart: stop with Gold half written, resume, and show who wrote each output."""
     lake = open_lake(spark, root)
-    landing = _land(lake, data_dir)
-    with suppress(_Stopped):
-        Refresh(lake, landing, on_stage_written=stop).run()
+    landing = bronze.land_chain(lake, Chain(spark, data_dir))
+    with suppress(DrillStop):
+        Refresh(FailingLake(spark, lake.root), landing).run()
     restarted = Refresh(lake, landing)
     restarted.run(resume=True)
-    return restarted.summary()
+    stage = F.when(F.col("stage").isin(*stages.LAYERS), F.col("stage")).otherwise("analysis")
+    return restarted.summary().withColumn("stage", stage).drop("written_in_run")

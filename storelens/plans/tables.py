@@ -1,5 +1,10 @@
 """Where the batch jobs keep their tables within a lake."""
 
+from pyspark.sql import DataFrame
+
+from storelens import schemas
+from storelens.sources.lake import Lake
+
 BRONZE_STORES = "bronze/stores"
 BRONZE_FOOTFALL = "bronze/footfall"
 BRONZE_BILLS = "bronze/bills"
@@ -8,8 +13,11 @@ REFUSED_UPLOADS = "bronze/refused_uploads"
 
 SILVER_FOOTFALL = "silver/footfall"
 FOOTFALL_QUARANTINE = "silver/footfall_quarantine"
-SILVER_BILLS = "silver/bills"
-BILL_REJECTS = "silver/bill_rejects"
+
+# The accepted and the rejected bills are the two folders of one write.
+JUDGED_BILLS = "silver/bills"
+SILVER_BILLS = f"{JUDGED_BILLS}/verdict=accepted"
+BILL_REJECTS = f"{JUDGED_BILLS}/verdict=rejected"
 
 GOLD = "gold/store_hour"
 GOLD_CHECKS = "gold/store_hour_checks"
@@ -25,3 +33,25 @@ UNPLACED_BILLS = "gold/unplaced_bills"
 SORTED_EXPORT = "export/gold_csv"
 DAILY_EXPORT = "export/gold_by_date"
 DAILY_MANIFEST = "export/gold_by_date_manifest"
+
+_SCHEMAS = {
+    SILVER_FOOTFALL: schemas.SILVER_FOOTFALL,
+    FOOTFALL_QUARANTINE: schemas.FOOTFALL_QUARANTINE,
+    SILVER_BILLS: schemas.SILVER_BILLS,
+    BILL_REJECTS: schemas.BILL_REJECTS,
+}
+
+
+class MissingTable(Exception):
+    """A table that a job needs was never stored, or not in full."""
+
+
+def require(lake: Lake, *names: str) -> None:
+    if missing := [lake.path(name) for name in names if not lake.exists(name)]:
+        raise MissingTable(f"not stored: {', '.join(missing)}")
+
+
+def read(lake: Lake, name: str) -> DataFrame:
+    """A table that must exist. Silver is read by its declared columns, any other as it is."""
+    require(lake, name)
+    return lake.read(name, _SCHEMAS.get(name))

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelens.layers.bills import latest_bills
 from storelens.layers.readings import quarantine_footfall
+from storelens.layers.store_hours import build_store_hour, exact_bill_totals, hourly_sales
 from storelens.layers.stores import store_hour_grid
 from storelens.layers.uploads import audit_files
 from storelens.operators import reshape
 from storelens.quality import audit, counters, feeds, tills
 from storelens.rules import REPORTING_PERIOD, Period
+from storelens.sources.scratch import materialize
 from storelens.views import Chain
 
 
@@ -21,20 +23,22 @@ def silver_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that each Bronze, Silver and Gold table would hold, before storing any."""
+    """Count the rows that each Bronze, Silver and Gold table would hold, before storing any.
+
+    Gold has a row for each reading, so it is counted without being built.
+    """
     chain = Chain(spark, data_dir)
-    return reshape.table_row_counts(
+    counts = reshape.table_row_counts(
         {
             "bronze_stores": chain.bronze_stores(),
             "bronze_footfall": chain.bronze_footfall(),
             "bronze_bills": chain.bronze_bills(),
             "silver_footfall": chain.silver_footfall(),
             "footfall_quarantine": quarantine_footfall(chain.bronze_footfall()),
-            "silver_bills": chain.silver_bills(),
-            "bill_rejects": chain.bill_rejects(),
-            "gold_store_hour": chain.gold(),
+            "gold_store_hour": chain.silver_footfall(),
         }
     )
+    return counts.union(audit.verdict_counts(chain.judged_bills()))
 
 
 def sensor_fault_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +60,9 @@ def reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def grand_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare Silver's bills and revenue with Gold's, to size what Gold drops or repeats."""
     chain = Chain(spark, data_dir)
-    return audit.grand_totals(chain.gold(), chain.silver_bills())
+    sales = materialize(hourly_sales(chain.silver_bills(), *exact_bill_totals()))
+    gold = build_store_hour(chain.silver_footfall(), sales, chain.stores())
+    return audit.grand_totals(gold, sales)
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +109,7 @@ def suspected_double_charges(
 
 
 def till_clock_errors(spark: SparkSession, data_dir: str, max_delay_days: int = 90) -> DataFrame:
-    """Find tills whose clock runs fast or was reset, which books sales in the wrong hours."""
+    """Find tills whose clock runs fast or was reset, and tell them from those with stray rows."""
     return tills.clock_errors(latest_bills(Chain(spark, data_dir).bronze_bills()), max_delay_days)
 
 

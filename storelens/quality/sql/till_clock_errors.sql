@@ -1,13 +1,23 @@
 WITH marked AS (
-    SELECT *, bill_ts > _ingested_at AS ahead, bill_ts < _ingested_at - INTERVAL 90 DAYS AS behind
+    SELECT *, string_split(bill_id, '-')[1] AS till, _ingested_at::DATE AS arrival_day,
+           CASE WHEN bill_ts > _ingested_at THEN 'fast'
+                WHEN bill_ts < _ingested_at - INTERVAL 90 DAYS THEN 'reset'
+           END AS kind
     FROM judged_copies
     WHERE copy_number = 1 AND bill_ts IS NOT NULL
+), counted AS (
+    SELECT *, count(*) OVER (PARTITION BY store_id, till) AS till_bills,
+           count(*) OVER (PARTITION BY store_id, till, arrival_day) AS day_bills,
+           count(*) OVER (PARTITION BY store_id, till, arrival_day, kind) AS alike
+    FROM marked
 )
-SELECT store_id, string_split(bill_id, '-')[1] AS till, count(*) AS bills,
-       count(*) FILTER (ahead) AS bills_ahead, count(*) FILTER (behind) AS bills_behind,
-       coalesce(round(sum(@exact(bill_amount)) FILTER (ahead OR behind), 2), 0)::DOUBLE
-           AS mistimed_amount,
-       max(_ingested_at) FILTER (ahead OR behind) AS last_seen_at
-FROM marked
-GROUP BY ALL
-HAVING bool_or(ahead OR behind)
+SELECT store_id, till, kind, count(*) AS mistimed_bills,
+       count(*) / max(till_bills) AS share_affected,
+       avg(epoch_us(bill_ts) - epoch_us(_ingested_at)) / 3.6e9 AS offset_hours,
+       @money(bill_amount) AS mistimed_amount,
+       min(_ingested_at) AS first_seen_at, max(_ingested_at) AS last_seen_at,
+       count(DISTINCT arrival_day) FILTER (alike >= 3 AND 5 * alike >= day_bills) AS faulty_days,
+       faulty_days = 0 AS isolated
+FROM counted
+WHERE kind IS NOT NULL
+GROUP BY store_id, till, kind

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from storelens import schemas
 from storelens.functions.clock import seconds_between
-from storelens.functions.money import money_total
+from storelens.functions.money import exact_total, money_total
 from storelens.operators.dedup import duplicate_keys
 from storelens.operators.joins import lookup
 from storelens.operators.ranking import with_previous
@@ -58,20 +58,45 @@ def double_charges(bills: DataFrame, within_seconds: int = 60) -> DataFrame:
     )
 
 
-def clock_errors(bills: DataFrame, max_delay_days: int = 90) -> DataFrame:
-    """Tills with bills dated after their arrival, or too long before it to be merely late."""
-    ahead = F.col("bill_ts") > F.col("_ingested_at")
-    behind = F.col("bill_ts") < F.col("_ingested_at") - F.make_dt_interval(F.lit(max_delay_days))
+def clock_errors(
+    bills: DataFrame, max_delay_days: int = 90, min_bills: int = 3, min_share: float = 0.2
+) -> DataFrame:
+    """Per till and ``kind``, the bills dated after their arrival or too long before it to be late.
+
+    The kinds are ``fast`` and ``reset``, and ``offset_hours`` is the mean time of sale less that
+    of arrival. A wrong clock stamps every bill, so it has ``faulty_days``: days of arrival on which
+    at least ``min_bills`` and ``min_share`` of the till's bills are affected. A till without one
+    is ``isolated``: it has stray rows, and its clock needs no repair.
+    """
+    sold, arrived = F.col("bill_ts"), F.col("_ingested_at")
+    too_old = sold < arrived - F.make_dt_interval(F.lit(max_delay_days))
+    kind = F.when(sold > arrived, "fast").when(too_old, "reset").alias("kind")
+    till = ["store_id", "till"]
+    count, day_bills = F.col("count"), F.sum("count").over(Window.partitionBy(*till, "day"))
     return (
-        bills.groupBy("store_id", _till())
+        bills.where(sold.isNotNull())
+        .groupBy("store_id", _till(), F.to_date(arrived).alias("day"), kind)
+        .agg(
+            F.count("*").alias("count"),
+            F.sum(seconds_between(arrived, sold)).alias("seconds"),
+            exact_total("bill_amount").alias("amount"),
+            F.min(arrived).alias("first"),
+            F.max(arrived).alias("last"),
+        )
+        .withColumn("till_bills", F.sum(count).over(Window.partitionBy(*till)))
+        .withColumn("faulty", (count >= min_bills) & (count / day_bills >= min_share))
+        .where(F.isnotnull("kind"))
+        .groupBy(*till, "kind")
         .agg(
-            F.count("bill_ts").alias("bills"),
-            F.count_if(ahead).alias("bills_ahead"),
-            F.count_if(behind).alias("bills_behind"),
-            money_total(F.when(ahead | behind, F.col("bill_amount"))).alias("mistimed_amount"),
-            F.max(F.when(ahead | behind, F.col("_ingested_at"))).alias("last_seen_at"),
+            F.sum(count).alias("mistimed_bills"),
+            (F.sum(count) / F.max("till_bills")).alias("share_affected"),
+            (F.sum("seconds").cast("double") / F.sum(count) / 3600).alias("offset_hours"),
+            money_total("amount").alias("mistimed_amount"),
+            F.min("first").alias("first_seen_at"),
+            F.max("last").alias("last_seen_at"),
+            F.count_if("faulty").alias("faulty_days"),
+            (~F.bool_or("faulty")).alias("isolated"),
         )
-        .where(F.isnotnull("last_seen_at"))
     )
 
 
