@@ -1,41 +1,66 @@
 """The incremental jobs over a folder of raw feeds, whose rows say when they were delivered.
 
-Each keeps its tables in a folder of its own under ``root``, by default in scratch space.
+Each keeps its tables in a folder of its own under ``root``, by default in scratch space. Run
+again on the same root, it merges the loads that have gained rows and skips the others.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens import schemas
 from storelens.functions.clock import week_start
-from storelens.functions.money import money_total
+from storelens.functions.hashing import content_fingerprint
+from storelens.functions.money import money_total, to_money
 from storelens.incremental.bill_ledger import BillLedger
 from storelens.incremental.store_history import StoreHistory
-from storelens.incremental.store_hours import LiveStoreHours, backfill, store_hour_table
+from storelens.incremental.store_hours import (
+    LiveStoreHours,
+    backfill,
+    net_changes,
+    store_hour_table,
+)
 from storelens.layers.bills import outcome
 from storelens.layers.store_hours import usable_sum
+from storelens.operators.joins import lookup
 from storelens.rules import LATEST_WEEK, Period
 from storelens.sources.lake import open_lake
+from storelens.sources.parallel import run_together
 from storelens.views import Chain
 
 BACKFILL_PERIOD = Period(date(2024, 3, 21), 7)
 
 
-def silver_bills_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Merge each week's deliveries into stored Silver, and report what every load changed.
+def _named(label: str, *feeds: DataFrame) -> str:
+    """A name for a load that changes with its rows, so that a load which has grown applies anew."""
+    passes = [rows.agg(content_fingerprint(rows.columns)).first for rows in feeds]
+    return "_".join([label, *(found[0] for found in run_together(feeds[0].sparkSession, *passes))])
+
 
-    A week is applied once, so with a lasting ``root`` the feed should hold whole weeks only.
-    """
+def _by_week(history: DataFrame) -> DataFrame:
+    """The ledger's history, a row per load, with the loads of a week added together."""
+    totals = "silver_rows", "silver_amount"
+    loads, weeks = (Window.partitionBy(F.lit(0)).orderBy(name) for name in ("number", "load_week"))
+    gains = {name: F.col(name) - F.lag(name, default=0).over(loads) for name in totals}
+    return (
+        history.withColumns(gains)
+        .groupBy(F.substring_index("batch", "_", 1).cast("date").alias("load_week"))
+        .agg(*[F.sum(name).alias(name) for name in ("inserted", "updated", "deleted", *totals)])
+        .withColumns({name: F.sum(name).over(weeks) for name in totals})
+        .withColumn("silver_amount", to_money("silver_amount"))
+    )
+
+
+def silver_bills_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge each week's deliveries into stored Silver, and report what every week changed."""
     chain = Chain(spark, data_dir)
     ledger = BillLedger(open_lake(spark, root).within("weekly_bills"))
-    weeks = chain.feed("raw_bills").agg(F.collect_set(week_start(F.to_date("received_at"))))
-    for monday in sorted(weeks.first()[0]):
+    weeks = chain.feed("raw_bills").groupBy(week_start(F.to_date("received_at")))
+    for monday, content in sorted(weeks.agg(content_fingerprint(schemas.RAW_BILLS)).collect()):
         load = chain.delivered(since=monday, before=monday + timedelta(weeks=1))
-        ledger.merge(monday.isoformat(), load.bronze_bills(), chain.stores())
-    loads = ledger.history().withColumnRenamed("batch", "load_week")
-    return loads.withColumn("load_week", F.to_date("load_week"))
+        ledger.merge(f"{monday}_{content}", load.bronze_bills(), chain.stores())
+    return _by_week(ledger.history())
 
 
 def reject_replay(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -46,8 +71,12 @@ def reject_replay(spark: SparkSession, data_dir: str, root: str | None = None) -
     old_stores = snapshots.where(F.col("listed_on") == first_list).distinct()
 
     ledger = BillLedger(open_lake(spark, root).within("replayed_bills"))
-    ledger.merge("first_list", chain.bronze_bills(), old_stores)
-    return ledger.replay_unknown_stores(chain.stores()).select(*schemas.BILL, outcome())
+    load = _named("bills", chain.feed("raw_bills"))
+    ledger.merge(load, chain.bronze_bills(), old_stores)
+    ledger.replay_unknown_stores(chain.stores(), _named(load, chain.stores()))
+    copy = ["bill_id", "_ingested_at", "_row_hash"]
+    current = lookup(ledger.read(), ledger.replayed(), copy, "left_semi", nulls_match=True)
+    return current.select(*schemas.BILL, outcome())
 
 
 def store_hour_late_refresh(
@@ -60,10 +89,11 @@ def store_hour_late_refresh(
         f"before-{cutoff}": chain.delivered(before=cutoff),
         f"since-{cutoff}": chain.delivered(since=cutoff),
     }
-    for name, rows in deliveries.items():
+    for label, rows in deliveries.items():
+        name = _named(label, rows.feed("raw_footfall"), rows.feed("raw_bills"))
         live.merge(name, rows.bronze_footfall(), rows.bronze_bills(), chain.stores())
-    late_changes = live.change_log.read([f"since-{cutoff}"]).drop("batch")
-    return late_changes.where(F.col("trade_date") < cutoff)
+    late = live.change_log.read().where(F.col("batch").startswith(f"since-{cutoff}"))
+    return net_changes(late.where(F.col("trade_date") < cutoff))
 
 
 def store_hour_backfill(

@@ -57,7 +57,7 @@ class StoreHistory:
     """The stored history, partitioned by ``valid_to``, so closed versions are written once."""
 
     def __init__(self, lake: Lake) -> None:
-        self.table = PartitionedTable(lake, "store_history", STORE_VERSIONS, "valid_to")
+        self.table = PartitionedTable(lake, "store_history", STORE_VERSIONS, ["valid_to"])
 
     def merge(self, snapshots: DataFrame) -> Report:
         """Merge complete lists. Those not newer than the last merged one change nothing."""

@@ -1,12 +1,14 @@
 """Live bills and revenue per store and hour."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from storelens import schemas
 from storelens.functions.clock import hour_start
-from storelens.functions.money import exact_total, to_money
+from storelens.functions.money import exact, exact_total, to_money
 from storelens.functions.parsing import read_time
 from storelens.layers.bills import with_time_buckets
 from storelens.layers.lineage import with_row_hash
@@ -16,13 +18,15 @@ from storelens.operators.joins import lookup
 from storelens.operators.merge import add_up, upsert
 from storelens.rules import STORE_HOUR, TRADING_HOURS, TradingHours
 from storelens.sources.lake import Lake
+from storelens.sources.parallel import run_together
 from storelens.sources.partitioned import Batch, PartitionedTable
 from storelens.streaming.batches import (
     append_to,
+    earlier_copies,
     merge_updates,
     on_time,
     on_time_bills,
-    with_event_time,
+    tally_copies,
 )
 
 _BILL_IN_HOUR = [*STORE_HOUR, "bill_id"]
@@ -34,10 +38,12 @@ class HourlySalesStream:
     """Counts each on-time bill once within its store-hour, at the amount of its newest copy.
 
     Spark's state holds the copies that matter while the hour can still change, and a batch only
-    adds differences to the stored totals. A bill was last counted at the amount of its first
-    batch, unless the small table of revisions says otherwise.
+    adds differences to the stored totals. The state tells at what amount a bill with one copy was
+    counted; for the few with more, a small table of revisions does.
     """
 
+    needs_order = True
+
     def __init__(self, lake: Lake, stores: DataFrame, hours: TradingHours = TRADING_HOURS) -> None:
         self.lake = lake
         self.stores = stores
@@ -47,8 +53,9 @@ class HourlySalesStream:
 
     def writers(self, raw_bills: DataFrame) -> list[DataStreamWriter]:
         untimely = raw_bills.where(~on_time(read_time("bill_ts")))
+        condense = partial(earlier_copies, keys=_BILL_IN_HOUR)
         return [
-            merge_updates(self.lake, self._newest_copies(raw_bills), self._merge),
+            merge_updates(self.lake, self._newest_copies(raw_bills), self._merge, condense),
             append_to(self.lake, "untimely_bills", untimely),
         ]
 
@@ -68,37 +75,26 @@ class HourlySalesStream:
             F.unhex("_row_hash").alias("hash"),
             F.zeroifnull("bill_amount").alias("amount"),
         )
-        # This aggregate sorts its keys, which a leading hash speeds up.
-        return (
-            with_event_time(bills, hour_start(), length_hours=1)
-            .withColumns({"copy": copy, "batch_time": F.current_timestamp()})
-            .groupBy(F.xxhash64("bill_id").alias("sort_prefix"), "event_time", *_BILL_IN_HOUR)
-            .agg(
-                F.min("copy").alias("newest"),
-                F.min(F.struct("batch_time", "copy")).alias("first"),
-            )
-            .select(
-                *_BILL_IN_HOUR,
-                F.col("newest.amount"),
-                F.col("first.copy.amount").alias("first_amount"),
-                (F.col("first.batch_time") == F.current_timestamp()).alias("is_new"),
-            )
-        )
+        return tally_copies(bills, _BILL_IN_HOUR, hour_start(), amount=F.min(copy)["amount"])
 
     def _merge(self, batch: Batch, updates: DataFrame) -> None:
         dates = self.totals.partitions_in(updates)
         revisions = self.revisions.read(dates)
-        revised = updates.where(~F.col("is_new")).withColumnRenamed("amount", "revised")
-        batch.stage(self.revisions, upsert(revisions, revised, _BILL_IN_HOUR), dates)
-
-        counted = F.when(~F.col("is_new"), F.coalesce("revised", "first_amount"))
+        revised = updates.where("copies > 1").withColumnRenamed("amount", "revised")
+        counted = F.coalesce(exact("revised"), "earlier_amounts")
         differences = (
             lookup(updates, revisions, _BILL_IN_HOUR)
             .groupBy(*STORE_HOUR)
             .agg(
-                F.count_if("is_new").alias("bills"),
+                F.count_if(F.col("earlier_copies") == 0).alias("bills"),
                 (exact_total("amount") - exact_total(counted)).alias("amount"),
             )
         )
-        known = of_known_stores(differences, self.stores)
-        batch.stage(self.totals, add_up(self.totals.read(dates), known, STORE_HOUR), dates)
+        totals = add_up(
+            self.totals.read(dates), of_known_stores(differences, self.stores), STORE_HOUR
+        )
+        run_together(
+            self.lake.spark,
+            lambda: batch.stage(self.revisions, upsert(revisions, revised, _BILL_IN_HOUR), dates),
+            lambda: batch.stage(self.totals, totals, dates),
+        )

@@ -1,6 +1,6 @@
 """The streaming jobs, fed by replaying a folder of raw feeds in order of arrival.
 
-The rows land in several ``deliveries``, and the job is stopped and restarted between them. Each
+The rows land in several deliveries, and the job is stopped and restarted between them. Each
 job keeps its tables in a folder of its own under ``root``, by default in scratch space.
 """
 
@@ -13,17 +13,17 @@ from storelens.sources.lake import open_lake
 from storelens.streaming.checkouts import CheckoutRateStream, SellingSessionStream
 from storelens.streaming.counter_alerts import CounterAlertStream
 from storelens.streaming.hourly_sales import HourlySalesStream
-from storelens.streaming.landing import replay
+from storelens.streaming.landing import Pace, replay
 from storelens.streaming.tables import BronzeStream, SilverStream, StoreHourStream
 from storelens.views import Chain
 
 
 def stream_bronze_ingest(
-    spark: SparkSession, data_dir: str, root: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, root: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Append bill CSV files to Bronze as they land; return control totals per day of arrival."""
     job = BronzeStream(open_lake(spark, root).within("live_bronze"))
-    bronze = replay(job, Chain(spark, data_dir), ["raw_bills"], deliveries, file_format="csv")
+    bronze = replay(job, Chain(spark, data_dir), ["raw_bills"], pace, file_format="csv")
     return (
         bronze.groupBy(F.to_date("received_at").alias("received_date"), "_row_hash")
         .count()
@@ -38,54 +38,54 @@ def stream_bronze_ingest(
 
 
 def stream_silver_bills(
-    spark: SparkSession, data_dir: str, root: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, root: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep Silver bills and rejects current through resends and corrections, however late."""
     chain = Chain(spark, data_dir)
     job = SilverStream(open_lake(spark, root).within("live_bills"), chain.stores())
-    bills = replay(job, chain, ["raw_bills"], deliveries)
+    bills = replay(job, chain, ["raw_bills"], pace)
     return bills.select(*schemas.BILL, "_ingested_at", outcome())
 
 
 def stream_store_hour(
-    spark: SparkSession, data_dir: str, root: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, root: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the trusted store-hour table current from the streams of readings and bills."""
     chain = Chain(spark, data_dir)
     job = StoreHourStream(open_lake(spark, root).within("live_store_hours"), chain.stores())
-    return replay(job, chain, ["raw_footfall", "raw_bills"], deliveries)
+    return replay(job, chain, ["raw_footfall", "raw_bills"], pace)
 
 
 def stream_hourly_sales(
-    spark: SparkSession, data_dir: str, root: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, root: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep live sales totals per store and hour, waiting a day for late rows."""
     chain = Chain(spark, data_dir)
     job = HourlySalesStream(open_lake(spark, root).within("live_sales"), chain.stores())
-    return replay(job, chain, ["raw_bills"], deliveries)
+    return replay(job, chain, ["raw_bills"], pace)
 
 
 def stream_counter_alerts(
-    spark: SparkSession, data_dir: str, root: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, root: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Raise one alert whenever a store's counter fails for three hours in a row."""
     job = CounterAlertStream(open_lake(spark, root).within("live_alerts"))
-    return replay(job, Chain(spark, data_dir), ["raw_footfall"], deliveries)
+    return replay(job, Chain(spark, data_dir), ["raw_footfall"], pace)
 
 
 def stream_checkout_rate(
-    spark: SparkSession, data_dir: str, root: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, root: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each city's bills over the past hour, at every quarter of an hour."""
     chain = Chain(spark, data_dir)
     job = CheckoutRateStream(open_lake(spark, root).within("live_checkouts"), chain.stores())
-    return replay(job, chain, ["raw_bills"], deliveries)
+    return replay(job, chain, ["raw_bills"], pace)
 
 
 def stream_selling_sessions(
-    spark: SparkSession, data_dir: str, root: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, root: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each store's spells of continuous selling, which expose lulls and till stoppages."""
     chain = Chain(spark, data_dir)
     job = SellingSessionStream(open_lake(spark, root).within("live_sessions"), chain.stores())
-    return replay(job, chain, ["raw_bills"], deliveries)
+    return replay(job, chain, ["raw_bills"], pace)
