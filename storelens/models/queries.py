@@ -1,9 +1,9 @@
-"""The models over a folder of raw feeds. Those that store a table do so under ``root``."""
+"""The models over a folder of raw feeds. Their tables and reports are kept under ``root``."""
 
-import logging
+from dataclasses import asdict
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from storelens.models import forecasts
 from storelens.models.bootstrap import bootstrap_intervals
@@ -18,15 +18,21 @@ from storelens.models.repair import repaired_rates
 from storelens.models.shrinkage import shrunk_rates
 from storelens.models.visitor_mix import adjust_for_timing
 from storelens.rules import LATEST_WEEK, Period
-from storelens.sources.lake import open_lake
+from storelens.sources.lake import Lake, open_lake
 from storelens.views import Chain
 
-log = logging.getLogger(__name__)
 
+def _store_scored(lake: Lake, name: str, rows: DataFrame, scores: dict[str, Column]) -> DataFrame:
+    lake.report(name, lake.write(f"gold/{name}", rows, **scores))
+    return lake.read(f"gold/{name}", dict(rows.dtypes))
 
-def adjusted_store_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def adjusted_store_conversion(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Compare stores as if their visitors all came at the same times of day and week."""
-    rates, _ = adjust_for_timing(Chain(spark, data_dir).trusted())
+    rates, factors = adjust_for_timing(Chain(spark, data_dir).trusted())
+    open_lake(spark, root).report("timing_factors", asdict(factors))
     return rates
 
 
@@ -63,27 +69,27 @@ def store_traffic_clusters(
 def footfall_forecast(
     spark: SparkSession, data_dir: str, root: str | None = None, period: Period = LATEST_WEEK
 ) -> DataFrame:
-    """Store a forecast of hourly visitors for staff planning, and log its error against actuals."""
+    """Store a forecast of hourly visitors for staff planning, and report its error."""
     forecast = forecasts.forecast_footfall(Chain(spark, data_dir).trusted_readings(), period)
     lake = open_lake(spark, root)
-    return lake.store("gold/footfall_forecast", forecast, **forecasts.forecast_errors())
+    return _store_scored(lake, "footfall_forecast", forecast, forecasts.forecast_errors())
 
 
 def expected_bills_model(
     spark: SparkSession, data_dir: str, root: str | None = None, start: date = LATEST_WEEK.start
 ) -> DataFrame:
-    """Store a target of bills for each hour's visitors, and log how well it fits what was sold."""
+    """Store a target of bills for each hour's visitors, and report how well it fits the sales."""
     targets = forecasts.expected_bills(Chain(spark, data_dir).trusted(), start)
     lake = open_lake(spark, root)
-    return lake.store("gold/expected_bills", targets, **forecasts.bill_deviances())
+    return _store_scored(lake, "expected_bills", targets, forecasts.bill_deviances())
 
 
 def counter_fault_risk(
-    spark: SparkSession, data_dir: str, start: date = LATEST_WEEK.start
+    spark: SparkSession, data_dir: str, root: str | None = None, start: date = LATEST_WEEK.start
 ) -> DataFrame:
-    """Predict day by day which counters will fail, to schedule maintenance; log the quality."""
+    """Predict day by day which counters will fail, to schedule maintenance; report the quality."""
     risks = fault_risk(Chain(spark, data_dir).trusted_readings(), start)
-    log.info("fault risk on the held-out days: %s", risk_quality(risks))
+    open_lake(spark, root).report("fault_risk", risk_quality(risks))
     return risks
 
 
