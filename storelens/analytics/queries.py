@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens import schemas
-from storelens.analytics import answers, baskets, segments, sketches, stores, trends
+from storelens.analytics import answers, baskets, refits, segments, sketches, stores, trends
 from storelens.sources.lake import open_lake
 from storelens.sources.scratch import materialize
 from storelens.views import Chain
@@ -55,6 +55,12 @@ def conversion_by_format_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.by_format_at_the_time(chain.trusted(), chain.feed("store_snapshots"))
 
 
+def format_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate what a new format did to a store's conversion, against stores that kept the old."""
+    chain = Chain(spark, data_dir)
+    return refits.format_change_lift(chain.trusted(), chain.feed("store_snapshots"))
+
+
 def store_peer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each store within the chain, its city and its format, next to its peers' rate."""
     return stores.peer_ranking(Chain(spark, data_dir).trusted())
