@@ -14,6 +14,7 @@ AREAS = (
     "models",
     "incremental",
     "streaming",
+    "upkeep",
     "rehearsal",
 )
 

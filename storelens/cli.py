@@ -1,53 +1,111 @@
-"""The command line: refresh a lake, run a query, or make rehearsal feeds."""
+"""The command line: build a lake, report from it, keep it up, or run any query."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from storelens.catalog import AREAS, all_queries, queries_in
-from storelens.plans.bronze import land_feeds
+from storelens.plans import stages, tables
+from storelens.plans.export import FILE_PER_SHUFFLE_PARTITION
 from storelens.plans.refresh import Refresh
+from storelens.plans.trusted import publish_from_silver
 from storelens.quality.checks import CheckFailed, ExpectedCounts
-from storelens.rehearsal.synthesis import Rehearsal, generate_raw, generate_stores
 from storelens.rules import TRADING_HOURS, Period, TradingHours
 from storelens.session import build_session
 from storelens.sources.lake import Lake
+from storelens.upkeep.compaction import TARGET_BYTES, HourlyBronze
+from storelens.upkeep.migration import migrate
+from storelens.upkeep.reports import SOURCES, store_reports
+from storelens.upkeep.rollback import withdraw
 
 log = logging.getLogger(__name__)
 
+Options = argparse.Namespace
 
-def _refresh(options: argparse.Namespace) -> None:
+_DATES = {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST")}
+_HOURS = {**_DATES, "type": int, "default": (TRADING_HOURS.first, TRADING_HOURS.last)}
+_FILES_HELP = f"files of the export; {FILE_PER_SHUFFLE_PARTITION} is one per shuffle partition"
+
+
+def _lake(options: Options) -> Lake:
+    return Lake(build_session(), options.root, options.format)
+
+
+def _period(dates: list[date] | None) -> Period | None:
+    return dates and Period.spanning(*dates)
+
+
+def _refresh(options: Options) -> None:
+    """Raw CSV to checked Gold, answers and export."""
     refresh = Refresh(
-        Lake(build_session(), options.root),
+        _lake(options),
         options.input,
         strict=options.strict,
         expected=options.expect and ExpectedCounts(*options.expect),
         hours=TradingHours(*options.trading_hours),
         multiline=not options.single_line,
+        export_files=options.files,
     )
-    refresh.run(resume=options.resume)
+    if options.stage:
+        refresh.redo(options.stage)
+    else:
+        refresh.run(resume=options.resume)
     refresh.summary().show(truncate=False)
 
 
-def _run(options: argparse.Namespace) -> None:
+def _trust(options: Options) -> None:
+    """Publish the trusted store-hour table from stored Silver."""
+    lake = _lake(options)
+    stages.require_complete(lake, *stages.INPUTS["gold"])
+    publish_from_silver(lake, TradingHours(*options.trading_hours))
+
+
+def _report(options: Options) -> None:
+    """Store reports from the two stored store-hour tables alone."""
+    expected = {tables.GOLD: options.expect_gold, tables.TRUSTED: options.expect_trusted}
+    period, predicted = _period(options.period), _period(options.predict)
+    stored = store_reports(_lake(options), options.reports, period, expected, predicted)
+    for name, rows in stored.items():
+        print(name)
+        rows.show(truncate=40)
+
+
+def _migrate(options: Options) -> None:
+    """Copy the layers to another root and table format, and verify them."""
+    migrate(_lake(options), Lake(build_session(), options.to, options.to_format))
+
+
+def _withdraw(options: Options) -> None:
+    """Take the deliveries of some dates out of the layers."""
+    hours = TradingHours(*options.trading_hours)
+    withdraw(_lake(options), _period(options.received), hours).show(truncate=False)
+
+
+def _compact(options: Options) -> None:
+    """Merge the small files of hourly Bronze."""
+    days = HourlyBronze(_lake(options)).compact(options.before, options.target_bytes)
+    log.info("compacted: %s", ", ".join(days) or "nothing")
+
+
+def _run(options: Options) -> None:
+    """Run one query over Parquet feeds."""
     query = all_queries()[options.query]
-    stores_tables = "root" in inspect.signature(query).parameters
-    rows = query(build_session(), options.data, **({"root": options.root} if stores_tables else {}))
+    names = "root", "cutoff", "start", "at", "table_format", "files"
+    offered = {name: getattr(options, name) for name in names} | {"period": _period(options.period)}
+    given = {name: value for name, value in offered.items() if value is not None}
+    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{options.query} takes no {', '.join(sorted(unknown))}")
+    rows = query(build_session(), options.data, **given)
     if options.output:
         rows.write.parquet(options.output)
     else:
         rows.show(truncate=40)
 
 
-def _generate(options: argparse.Namespace) -> None:
-    stores = generate_stores(build_session(), options.stores)
-    plan = Rehearsal(Period(options.start, options.days), options.seed)
-    land_feeds(generate_raw(stores, plan), options.output)
-
-
-def _list(_: argparse.Namespace) -> None:
+def _list(_: Options) -> None:
+    """Describe every query."""
     for area in AREAS:
         print(area)
         for name, query in queries_in(area).items():
@@ -58,47 +116,71 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="storelens", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    refresh = commands.add_parser("refresh", help="raw CSV to checked Gold, answers and export")
-    refresh.set_defaults(command=_refresh)
+    def command(action: Callable[[Options], None], on_lake: bool = True) -> argparse.ArgumentParser:
+        own = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
+        own.set_defaults(command=action)
+        if on_lake:
+            own.add_argument("--root", required=True, help="where the tables are stored")
+            own.add_argument("--format", default="parquet", help="their format, such as orc")
+        return own
+
+    refresh = command(_refresh)
+    add = refresh.add_mutually_exclusive_group().add_argument
+    add("--resume", action="store_true", help="keep the stages that the last run finished")
+    add("--stage", choices=stages.OUTPUTS, help="redo only this stage, from what is stored")
     add = refresh.add_argument
-    add("--input", required=True, help="holds the CSV folders stores, footfall and bills")
-    add("--root", required=True, help="where the tables are stored")
+    add("--input", help="holds the CSV folders stores, footfall and bills, which Bronze reads")
     add("--strict", action="store_true", help="stop after a failed check")
-    add("--resume", action="store_true", help="keep the stages that the last run finished")
     add("--expect", type=int, nargs=3, metavar=("ROWS", "USABLE", "UNUSABLE"), help="Gold's counts")
-    hours = TRADING_HOURS.first, TRADING_HOURS.last
-    add("--trading-hours", type=int, nargs=2, metavar=("FIRST", "LAST"), default=hours)
+    add("--trading-hours", **_HOURS)
     add("--single-line", action="store_true", help="no value spans lines, so big files can split")
+    add("--files", type=int, default=FILE_PER_SHUFFLE_PARTITION, help=_FILES_HELP)
 
-    run = commands.add_parser("run", help="run one query over Parquet feeds")
-    run.set_defaults(command=_run)
-    add = run.add_argument
+    command(_trust).add_argument("--trading-hours", **_HOURS)
+
+    add = command(_report).add_argument
+    add("reports", nargs="+", choices=SOURCES, metavar="REPORT", help=", ".join(SOURCES))
+    add("--period", **_DATES, help="the trading dates to cover; by default all")
+    add("--predict", **_DATES, help="the dates that a forecast is to predict")
+    add("--expect-gold", type=int, metavar="ROWS", help="fail unless Gold has so many rows")
+    add("--expect-trusted", type=int, metavar="ROWS", help="the same for the trusted table")
+
+    add = command(_migrate).add_argument
+    add("--to", required=True, help="the second root")
+    add("--to-format", required=True)
+
+    add = command(_withdraw).add_argument
+    add("--received", **_DATES, required=True, help="the dates of arrival to withdraw")
+    add("--trading-hours", **_HOURS)
+
+    add = command(_compact).add_argument
+    add("--before", type=date.fromisoformat, required=True, help="the first date to leave alone")
+    add("--target-bytes", type=int, default=TARGET_BYTES)
+
+    add = command(_run, on_lake=False).add_argument
     add("query", choices=all_queries(), metavar="QUERY", help="a name from the list command")
     add("--data", required=True, help="holds raw_stores.parquet and the other feeds")
     add("--root", help="where a job keeps its tables; by default they are temporary")
     add("--output", help="a new folder for the result as Parquet; by default it is shown")
-
-    generate = commands.add_parser("generate", help="write CSV feeds with known defects")
-    generate.set_defaults(command=_generate)
-    add = generate.add_argument
-    add("--output", required=True, help="where the three CSV folders go")
-    add("--stores", type=int, default=12)
-    add("--start", type=date.fromisoformat, default=Rehearsal.period.start)
-    add("--days", type=int, default=Rehearsal.period.days)
-    add("--seed", type=int, default=Rehearsal.seed)
-
-    commands.add_parser("list", help="describe every query").set_defaults(command=_list)
+    add("--period", **_DATES, help="the dates to lay out, predict, rebuild or withdraw")
+    add("--cutoff", type=date.fromisoformat, help="the date that parts earlier and later loads")
+    add("--start", type=date.fromisoformat, help="the first date to predict")
+    add("--at", type=datetime.fromisoformat, help="the time of a load")
+    add("--format", dest="table_format", help="the format of the stored tables")
+    add("--files", type=int, help=_FILES_HELP)
+
+    command(_list, on_lake=False)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if a strict check failed."""
+    """Run a command. The exit status is 1 if a check failed or a stored input is missing."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("storelens").setLevel(logging.INFO)
     try:
         options.command(options)
-    except CheckFailed as failure:
-        log.error("check failed: %s", failure)
+    except (CheckFailed, tables.MissingTable) as failure:
+        log.error("stopped: %s", failure)
         return 1
     return 0

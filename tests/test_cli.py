@@ -1,5 +1,7 @@
 """The command line."""
 
+import pytest
+
 from storelens.catalog import all_queries
 from storelens.cli import main
 from storelens.plans import tables
@@ -27,3 +29,11 @@ def test_a_failed_strict_check_sets_the_exit_status(spark, lake, empty_dir, capl
     places = ["--input", lake.path("in"), "--root", lake.root]
     assert main(["refresh", *places, "--strict", "--expect", "5", "0", "0"]) == 1
     assert "row_count: expected 5.0, found 0.0" in caplog.text
+
+
+def test_run_passes_dates_on_and_refuses_options_that_a_query_lacks(spark, lake, small_dir):
+    dates = ["--data", small_dir, "--period", "2030-01-01", "2030-01-02"]
+    assert main(["run", "store_hour_grid", *dates, "--output", lake.path("result")]) == 0
+    assert {row.trade_date.isoformat() for row in lake.read("result").collect()} == {*dates[3:]}
+    with pytest.raises(SystemExit, match="top_stores takes no period"):
+        main(["run", "top_stores", *dates])
