@@ -140,7 +140,7 @@ def find_leaks(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
-    """The rows, unchanged and with their repeats, in whose text :func:`find_leaks` finds nothing."""
+    """The rows, unchanged and with their repeats, in which :func:`find_leaks` finds nothing."""
     leaking = materialize(_leaks(docs, benchmark, search).select("key").distinct())
     clean = spare_name(docs, "_clean")
     marked = annotate(docs, document_key(), leaking, lambda note: {clean: note.isNull()})

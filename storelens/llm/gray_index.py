@@ -93,7 +93,9 @@ def _link_pages(
                 _unite(roots, nodes, others + len(codes) - len(right))
             linked = np.flatnonzero(roots != np.arange(len(codes)))
             turns, signed = np.full(len(linked), turn.as_py(), np.int32), codes.view(np.int64)
-            yield pa.record_batch([turns, signed[linked], signed[roots[linked]]], ["turn", "a", "b"])
+            yield pa.record_batch(
+                [turns, signed[linked], signed[roots[linked]]], ["turn", "a", "b"]
+            )
 
 
 def _rotated(code: Column, bits: Column) -> Column:
@@ -118,6 +120,7 @@ def _pages(fingerprints: DataFrame, blocks: int, page_size: int) -> DataFrame:
         .withColumn("rank", _gray_rank(F.col("code")))
     )
     block = F.shiftrightunsigned("code", 64 - block_bits)
+    rims = F.array(F.min_by(block, "rank"), F.max_by(block, "rank"))
     return (
         with_index(entries, ["turn", "rank"], "place")
         .groupBy("turn", F.floor(F.col("place") / page_size).alias("page"))
@@ -125,7 +128,7 @@ def _pages(fingerprints: DataFrame, blocks: int, page_size: int) -> DataFrame:
             F.sort_array(F.collect_list(F.struct("rank", "code")))["code"].alias("codes"),
             F.bit_and("code").alias("pattern"),
             F.bitwise_not(F.bit_and("code").bitwiseXOR(F.bit_or("code"))).alias("mask"),
-            F.array_distinct(F.array(F.min_by(block, "rank"), F.max_by(block, "rank"))).alias("rims"),
+            F.array_distinct(rims).alias("rims"),
         )
     )
 

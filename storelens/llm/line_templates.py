@@ -59,16 +59,21 @@ def _lines_of_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     reach = lines.groupBy("leaf").agg(_documents())
     busy = materialize(reach.where(F.col("documents") >= tree.min_documents).select("leaf"))
     form = F.array_join(_masked(_tokens("line")), " ").alias("form")
-    found = materialize(lookup(lines, busy, ["leaf"], "inner").select("key", "number", "leaf", form))
+    found = materialize(
+        lookup(lines, busy, ["leaf"], "inner").select("key", "number", "leaf", form)
+    )
     return found.where(F.trim(F.replace("form", F.lit(FIELD))) != "")
 
 
 def _generalise(lines: DataFrame, similarity: float) -> DataFrame:
     """The ``template`` of each ``form_id``: its best-supported tokens, and fields for the rest."""
-    forms = lines.groupBy("leaf", "form").agg(_documents()).withColumn("form_id", F.xxhash64("form"))
-    tokens = forms.select(
-        "form_id", "leaf", "documents", F.posexplode(F.split("form", " ")).alias("place", "token")
-    ).withColumn("cell", F.xxhash64("leaf", "place", "token"))
+    forms = lines.groupBy("leaf", "form").agg(_documents())
+    placed = F.posexplode(F.split("form", " ")).alias("place", "token")
+    tokens = (
+        forms.withColumn("form_id", F.xxhash64("form"))
+        .select("form_id", "leaf", "documents", placed)
+        .withColumn("cell", F.xxhash64("leaf", "place", "token"))
+    )
     support = tokens.groupBy("cell").agg(F.sum("documents").alias("support"))
 
     fixed = F.ceil(F.round(F.size("tokens") * similarity, 6)).cast("int")

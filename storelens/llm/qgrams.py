@@ -72,7 +72,8 @@ class QGramIndex:
         windows = [(0, len(codes))] if len(codes) >= self._q else []
         while windows:
             start, stop = windows.pop()
-            hits = self._hits(codes[start:stop]) if stop - start <= _WINDOW + self.reach * 4 else None
+            fits = stop - start <= _WINDOW + self.reach * 4
+            hits = self._hits(codes[start:stop]) if fits else None
             if hits is None:
                 middle = (start + stop) // 2
                 windows += [(middle, stop), (start, middle + self.reach)]

@@ -47,7 +47,7 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The measures of every document, and whether enough is left without its source's stock lines."""
+    """Every document's measures, and whether enough is left without its source's stock lines."""
     docs = read_table(spark, data_dir, "documents", "doc_id", "text", "source")
     return judge_documents(docs).drop("text", "source")
 
@@ -87,7 +87,10 @@ def piece_ids(spark: SparkSession, data_dir: str, model_file: str = PIECE_MODEL)
 
 
 def stored_token_ids(
-    spark: SparkSession, data_dir: str, root: str | None = None, tokenizer_file: str = WORD_TOKENIZER
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    tokenizer_file: str = WORD_TOKENIZER,
 ) -> DataFrame:
     """Write all documents as seekable token files, and describe each as it is read back."""
     docs, folder = read_table(spark, data_dir, "documents"), root or scratch_folder(spark)

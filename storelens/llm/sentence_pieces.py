@@ -133,7 +133,9 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 
     encoded = per_text(docs.sparkSession, encode, "ids array<int>, same boolean")(text_of())
     count = F.size(encoded["ids"]).cast("long")
-    return docs.withColumns({"ids": encoded["ids"], "n_tokens": count, "round_trip": encoded["same"]})
+    return docs.withColumns(
+        {"ids": encoded["ids"], "n_tokens": count, "round_trip": encoded["same"]}
+    )
 
 
 def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:

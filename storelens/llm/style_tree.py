@@ -90,7 +90,9 @@ def _outlines(pages: DataFrame) -> DataFrame:
     outline = each_text(pages.sparkSession, _outline, _OUTLINE)(text_of("html"))
     outlines = pages.select(_host().alias("host"), outline.alias("page")).select("host", "page.*")
     once = outlines.groupBy("host", "layout", "wording")
-    return materialize(once.agg(F.min("nodes").alias("nodes"), F.min("fragments").alias("fragments")))
+    return materialize(
+        once.agg(F.min("nodes").alias("nodes"), F.min("fragments").alias("fragments"))
+    )
 
 
 def _merge(outlines: DataFrame) -> DataFrame:
@@ -193,7 +195,9 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
     notes = materialize(_pruned_layouts(_outlines(pages), pruning))
     name = spare_name(pages, "_page")
     page = F.col(name)
-    parsed = pages.withColumn(name, each_text(pages.sparkSession, _content, _CONTENT)(text_of("html")))
+    parsed = pages.withColumn(
+        name, each_text(pages.sparkSession, _content, _CONTENT)(text_of("html"))
+    )
 
     def main_text(note: Column) -> dict[str, Column]:
         blocks = F.filter(page["blocks"], lambda block: note["kept"][block["node"]])

@@ -31,7 +31,8 @@ def _owners_of_duplicate_lines(texts: pa.Array) -> np.ndarray:
 def _owners_of_repeated_words(words: pa.Array, owners: np.ndarray) -> np.ndarray:
     codes, bound = _codes(words)
     starts = np.flatnonzero(owners[:-2] == owners[2:])
-    pairs, _ = _codes(pa.array((owners[starts] * bound + codes[starts]) * bound + codes[starts + 1]))
+    firsts = owners[starts] * bound + codes[starts]
+    pairs, _ = _codes(pa.array(firsts * bound + codes[starts + 1]))
     windows, _ = _codes(pa.array(pairs * bound + codes[starts + 2]))
     repeated = starts[np.bincount(windows)[windows] > 1]
     covered = np.zeros(len(words), bool)

@@ -75,7 +75,9 @@ class Encoder:
 
     def _by_word(self) -> bool:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        if any(_PLAIN_WORD.fullmatch(token) or {*token} & {*whitespace + _STOPS} for token in added):
+        if any(
+            _PLAIN_WORD.fullmatch(token) or {*token} & {*whitespace + _STOPS} for token in added
+        ):
             return False
         ids = self._encode_word(_LETTERS)
         return bool(getattr(self._model, "end_of_word_suffix", None)) and all(
@@ -109,7 +111,11 @@ def _encoded(
 
 
 def _write_partition(
-    batches: Iterator[pa.RecordBatch], folder: str, tokenizer: bytes, end_id: int, layout: FileLayout
+    batches: Iterator[pa.RecordBatch],
+    folder: str,
+    tokenizer: bytes,
+    end_id: int,
+    layout: FileLayout,
 ) -> Iterator[dict[str, Any]]:
     encoder = _encoder(tokenizer)
     token_bytes = 2 if max(encoder.largest_id, end_id) < 1 << 16 else 4
@@ -127,7 +133,11 @@ def _write_partition(
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, layout: FileLayout = FileLayout()
+    docs: DataFrame,
+    folder: str,
+    tokenizer_file: str,
+    end_id: int,
+    layout: FileLayout = FileLayout(),
 ) -> DataFrame:
     """Encode each ``text``, append ``end_id``, and write the ids in ascending ``doc_id`` order.
 

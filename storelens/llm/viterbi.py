@@ -53,7 +53,7 @@ class Segmenter:
         yield from _path(last_pieces, len(last_pieces) - 1)
 
     def _pieces_ending(self, text: str) -> tuple[str, tuple[str, ...]]:
-        """The longest end of a text that can begin a piece, and its ending pieces, longest first."""
+        """A text's longest end that can begin a piece, and the pieces it ends in, longest first."""
         ends = [self._stems[text[at:]] for at in range(len(text) + 1) if text[at:] in self._stems]
         return ends[0], (*(end for end in ends if len(end) > 1 and end in self._scores), text[-1])
 

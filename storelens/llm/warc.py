@@ -25,7 +25,9 @@ RECORD_COLUMNS = (
     "page_id long, refers_to long, payload_bytes long, payload_digest string, payload binary"
 )
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _UNFIT_FOR_HEADERS = re.compile(r"[\x00-\x20\x7f]")
 _LEVEL = 4
 
@@ -104,7 +106,8 @@ def write_archives(
     """
     folder = part_files.prepare_folder(pages.sparkSession, folder)
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    ordered = _with_originals(pages, min_revisit_bytes).sortWithinPartitions("page_id", "url", "html")
+    referring = _with_originals(pages, min_revisit_bytes)
+    ordered = referring.sortWithinPartitions("page_id", "url", "html")
     write = partial(_write_partition, folder=folder, date=date, file_bytes=file_bytes)
     files = map_batches(ordered, write, "path string, records long, size_bytes long")
     return part_files.publish(files, folder)

@@ -44,7 +44,9 @@ def test_the_filter_loses_no_match_of_a_full_alignment(monkeypatch, hits_at_once
         index = QGramIndex([fold(passage)[0] for passage in passages], budgets, q=4)
 
         found = {}
-        for number, start, end, edits in np.vstack([np.empty((0, 4), int), *index.search(fold(text)[0])]):
+        for number, start, end, edits in np.vstack(
+            [np.empty((0, 4), int), *index.search(fold(text)[0])]
+        ):
             found[number] = min(edits, found.get(number, edits))
             assert fewest_edits(passages[number], text[max(start, 0) : end], False) <= edits
         least = [fewest_edits(passage, text) for passage in passages]

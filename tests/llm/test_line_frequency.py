@@ -22,7 +22,9 @@ def measured_plainly(text):
     lines = [line for line in text.split("\n") if re.search(WORD, line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    covered = {at + step for at, three in enumerate(windows) if seen[three] > 1 for step in range(3)}
+    covered = {
+        at + step for at, three in enumerate(windows) if seen[three] > 1 for step in range(3)
+    }
     symbols = sum(map(text.count, "#*$%&|<>"))
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
 
@@ -40,8 +42,12 @@ def test_the_query_matches_its_definition(spark, sample_dir):
 
 
 def test_lines_go_above_the_limit_of_their_own_host(frame):
-    rows = [(n, f"{prose(n)}\nPage {7**n} of {'THE' if n else 'the'} site!\n--", "a") for n in range(6)]
-    rows += [(10 + n, f"{prose(n)}\nPage 1 of the site\nPage 1 of the site", None) for n in range(5)]
+    rows = [
+        (n, f"{prose(n)}\nPage {7**n} of {'THE' if n else 'the'} site!\n--", "a") for n in range(6)
+    ]
+    rows += [
+        (10 + n, f"{prose(n)}\nPage 1 of the site\nPage 1 of the site", None) for n in range(5)
+    ]
     rows += [(20 + n, prose(20), "a") for n in range(9)]
     judged = judge_documents(frame(rows, DOCUMENTS))
     assert tuples(judged, "doc_id", "text", "kept") == [

@@ -15,7 +15,9 @@ ITEM = prose(77, 40)
 
 @pytest.fixture
 def folder(tmp_path):
-    return write_table(tmp_path, "benchmark", [(1, ITEM), (None, None)], "item_id long, text string")
+    return write_table(
+        tmp_path, "benchmark", [(1, ITEM), (None, None)], "item_id long, text string"
+    )
 
 
 def test_every_stage_takes_effect(spark, folder, tmp_path):

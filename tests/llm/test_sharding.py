@@ -47,11 +47,15 @@ def test_the_query_cuts_the_documents_evenly(spark, sample_dir):
     assert sorted((*row[:4], row.grown_shard) for row in found) == [
         (n, len(text) + 8, zlib.crc32(text), "bytes", None) for n, text in sorted(texts.items())
     ]
-    totals = checked_totals([(r.doc_id, texts[r.doc_id], r.size, r.shard, r.slot) for r in found], 24)
+    totals = checked_totals(
+        [(r.doc_id, texts[r.doc_id], r.size, r.shard, r.slot) for r in found], 24
+    )
     assert totals[0] > 0.75 * totals[-1]
 
 
-@pytest.mark.parametrize(("count", "shards", "fan_out"), [(600, 7, 6), (40, 9, 3), (5, 8, 2), (9, 1, 2)])
+@pytest.mark.parametrize(
+    ("count", "shards", "fan_out"), [(600, 7, 6), (40, 9, 3), (5, 8, 2), (9, 1, 2)]
+)
 def test_no_contiguous_partition_is_better(frame, count, shards, fan_out):
     draw = random.Random(count)
     rows = [(n, draw.randrange(count), int(draw.paretovariate(1.2) * 10)) for n in range(count)]

@@ -93,7 +93,9 @@ def test_odd_rows_each_get_a_group(odd_docs):
 def test_exactly_one_row_of_each_group_stays(cluttered):
     text = prose(1, 4000)
     rows = [(None, text, "a"), (3, f"{text} more", "a"), (4, text, "a"), (None, prose(2), None)]
-    rows += [(5, None, "a"), (6, " ", "a"), (7, prose(3), "a"), (7, prose(3), "a"), (7, prose(4), "a")]
+    rows += [
+        (5, None, "a"), (6, " ", "a"), (7, prose(3), "a"), (7, prose(3), "a"), (7, prose(4), "a")
+    ]
     docs = cluttered(rows, DOCUMENTS)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

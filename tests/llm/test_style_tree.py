@@ -1,4 +1,4 @@
-"""Main-text extraction. The sites, adverts, comments and broken markup are made up for the tests."""
+"""Main-text extraction. The sites, comments and broken markup are made up for the tests."""
 
 import html
 import math
@@ -15,6 +15,8 @@ from storelens.llm.style_tree import Pruning, extract_main_text, site_style_tree
 from tests.comparing import tuples
 from tests.llm.texts import PAGES, prose, table_rows
 
+SCRAPS = [*"<>/='\" &x", *"<p> </p> <div> </div> <a href> </a> <li> &# <!--".split()]
+
 
 def telling(markup):
     return [block.text for block in Page(markup).blocks if block.telling]
@@ -25,7 +27,8 @@ def unmarked_page(number):
     return f"""<div>Welcome to the gazette, your daily paper</div>
         <div><div><div>Opening hours are nine to five. Ring the bell twice and wait.</div>
                   <div>{prose(50 + number, 2)}</div></div>
-             <div><h2>{prose(number, 4)}</h2><p>{prose(number + 20)}<p>All rights reserved.</div></div>
+             <div><h2>{prose(number, 4)}</h2><p>{prose(number + 20)}<p>All rights reserved.
+        </div></div>
         <div>Printed on 2024-03-{number:02d} | Visitor {number * 977} | {prose(number, 1)}</div>"""
 
 
@@ -46,7 +49,7 @@ def article(number):
         ("<p>out<article><header><h1>T</h1></header>in<footer>f</footer></article>", ["T", "in"]),
         ("<main><p>x</p><div id=comments><article>long long</article></div></main>y", ["x"]),
         ("<div class=ad-layout><h1>T</h1><p>body<div class=sideBar>s</div></div>", ["T", "body"]),
-        ("<ul><li><a href=/>Home</a><li><a href=/a>About</a></ul><p>See <a href=x>it</a>", ["See it"]),
+        ("<ul><li><a href=/>Home</a></ul><p>See <a href=x>it</a>", ["See it"]),
         ("<p hidden>a<p style='display: none'>b<p>c<button>d</button><form>e</form>", ["c"]),
         ("<article><table><tr><td>a<td>b<tr><td>c</table><ul><li>d<li>e</ul>", [*"abcde"]),
         ("<article class='post tag-social has-comments'><h2>T</h2>body</article>", ["T", "body"]),
@@ -58,7 +61,7 @@ def test_what_one_page_shows_about_itself(markup, blocks):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>/='\" &x", *"<p> </p> <div> </div> <a href> </a> <li> &# <!--".split()])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_parses(pieces):
     assert all(block and block == " ".join(block.split()) for block in telling("".join(pieces)))
 
@@ -87,7 +90,9 @@ def test_a_template_is_learnt_from_its_own_host_and_not_from_copies(frame):
 
 
 def test_a_rigid_presentation_counts_against_a_branch(frame):
-    rows = [(n, "//a.example", f"<div>{prose(n)}</div>{'<div>' * 9}{prose(n + 9, 3)}") for n in range(3)]
+    rows = [
+        (n, "//a.example", f"<div>{prose(n)}</div>{'<div>' * 9}{prose(n + 9, 3)}") for n in range(3)
+    ]
     for attenuation, lines in [(0.9, 1), (1.0, 2)]:
         texts = extract_main_text(frame(rows, PAGES), Pruning(attenuation=attenuation))
         assert {len(row.text.split("\n")) for row in texts.collect()} == {lines}

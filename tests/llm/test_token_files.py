@@ -66,7 +66,9 @@ def test_encoding_by_word_equals_encoding_whole(encoders, parts):
 
 def test_a_full_cache_forgets_words_but_encodes_them_all():
     asked = []
-    cache = WordCache(lambda word: asked.append(word) or [ord(word)], np.ones((256, 256), bool), 100)
+    cache = WordCache(
+        lambda word: asked.append(word) or [ord(word)], np.ones((256, 256), bool), 100
+    )
     for text in [b"abcdefghijklmnop", b"aaap"]:
         assert cache.encode([text, b""]).to_pylist() == [list(text), []]
     assert "".join(asked) == "abcdefghijklmnopp"
@@ -90,7 +92,9 @@ def test_only_the_requested_frames_are_read_and_checked(content):
         list(reader.documents())
 
 
-@pytest.mark.parametrize("from_end", [1, 9, 22, 33, 280], ids=["magic", "count", "sum", "size", "ids"])
+@pytest.mark.parametrize(
+    "from_end", [1, 9, 22, 33, 280], ids=["magic", "count", "sum", "size", "ids"]
+)
 def test_damage_to_the_tail_is_noticed(content, from_end):
     damaged = bytearray(content)
     damaged[-from_end] ^= 1
