@@ -40,20 +40,33 @@ def scratch_folder(spark: SparkSession) -> str:
     return location.path
 
 
-def materialize(rows: DataFrame, owner: ExitStack | None = None) -> DataFrame:
+def _stored(rows: DataFrame, owner: ExitStack) -> DataFrame:
+    location = _new_location(rows.sparkSession)
+    owner.callback(location.make_temporary_folder())
+    path = f"{location.path}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table and read them from there.
 
     This cuts the lineage, and later joins are planned on the true size of the result. The table
-    lasts until its ``owner`` is closed, by default the enclosing :func:`scratch_scope`, or else as
-    long as the application.
+    lasts as long as the enclosing :func:`scratch_scope`, or else as the application.
     """
-    location, owner = _new_location(rows.sparkSession), owner or _scope.get()
-    remove = location.make_temporary_folder()
-    if owner:
-        owner.callback(remove)
-    path = f"{location.path}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, _scope.get() or ExitStack())
+
+
+class Succession:
+    """Scratch tables of which each is made from the one before, and then takes its place."""
+
+    def __init__(self) -> None:
+        self._current = (_scope.get() or ExitStack()).enter_context(ExitStack())
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, and free the previous table."""
+        with self._current.pop_all():
+            return _stored(rows, self._current)
 
 
 @contextmanager
