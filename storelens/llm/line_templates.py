@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.rows import WORD, annotate, document_key, numbered_lines, without_lines
+from storelens.llm.rows import WORD, annotate, document_key, let, numbered_lines, without_lines
 from storelens.operators.joins import lookup
 from storelens.sources.scratch import materialize
 
@@ -77,15 +77,17 @@ def _generalise(lines: DataFrame, similarity: float) -> DataFrame:
     support = tokens.groupBy("cell").agg(F.sum("documents").alias("support"))
 
     fixed = F.ceil(F.round(F.size("tokens") * similarity, 6)).cast("int")
-    parts = F.transform(
-        "tokens", lambda t: F.when(t["support"] >= F.col("cutoff"), t["token"]).otherwise(FIELD)
-    )
+    cutoff = F.element_at(F.sort_array("tokens.support", asc=False), fixed)
+
+    def template(least: Column) -> Column:
+        kept = F.transform("tokens", lambda cell: F.when(cell["support"] >= least, cell["token"]))
+        return F.array_join(kept, " ", null_replacement=FIELD)
+
     return (
         lookup(tokens, support, ["cell"], "inner")
         .groupBy("form_id")
         .agg(F.sort_array(F.collect_list(F.struct("place", "token", "support"))).alias("tokens"))
-        .withColumn("cutoff", F.element_at(F.sort_array("tokens.support", asc=False), fixed))
-        .select("form_id", F.array_join(parts, " ").alias("template"))
+        .select("form_id", let(cutoff, template).alias("template"))
     )
 
 

@@ -21,6 +21,11 @@ def document_key(*context: Column) -> Column:
     return F.struct(F.col("doc_id").alias("id"), F.xxhash64(text_of(), *context).alias("content"))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once. Named inside a lambda, it would be computed for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A column name that ``rows`` does not use."""
     taken = {column.lower() for column in rows.columns}
@@ -58,6 +63,4 @@ def without_lines(text: Column, numbers: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-    # Passing the lines as a lambda's argument splits the text once instead of once per line.
-    rebuilt = F.transform(F.array(F.split(text, "\n")), remaining)[0]
-    return F.when(numbers.isNull(), text).otherwise(rebuilt)
+    return F.when(numbers.isNull(), text).otherwise(let(F.split(text, "\n"), remaining))

@@ -70,6 +70,11 @@ def test_rows_with_null_or_shared_ids_lose_their_own_lines(frame):
     assert tuples(cleaned, "text") == sorted((row[1].removesuffix("\nStock line"),) for row in rows)
 
 
+def test_a_very_long_line_is_generalised_whole(frame):
+    rows = [(n, f"{prose(1, 50_000)} {USERS[n]}\n{USERS[n]}", "a") for n in range(5)]
+    assert tuples(drop_template_lines(frame(rows, DOCUMENTS)), "text") == [*zip(USERS)]
+
+
 def test_an_empty_table_and_unusable_settings(no_docs):
     assert drop_template_lines(no_docs).count() == 0
     with pytest.raises(ValueError, match="usable"):
