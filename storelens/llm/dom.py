@@ -55,11 +55,23 @@ _FURNITURE_WORDS = _set(
     "widget"
 )
 _HEADER_WORDS = _set("head header")
+# Headings that open furniture.
+_FURNITURE_HEADING = re.compile(
+    r"\d* ?((reader |user )?comments?|responses|replies|leave a (comment|reply)"
+    r"|related (articles|posts|stories)|advertisement)( ?\(\d+\))?:?",
+    re.IGNORECASE,
+)
+
+NO_HEADING = 7
+_HEADING_LEVELS = {f"h{level}": level for level in range(1, NO_HEADING)}
 
 
 @dataclass(slots=True)
 class Node:
-    """The elements of a page that one ``path`` of tags and style names leads to."""
+    """The elements of a page that one ``path`` of tags and style names leads to.
+
+    ``heading`` is the level of the highest heading in them.
+    """
 
     path: int
     parent: int
@@ -68,6 +80,7 @@ class Node:
     in_article: bool = False
     in_main: bool = False
     core: bool = False
+    heading: int = NO_HEADING
     children: dict[str, int] = field(default_factory=dict)
 
 
@@ -77,9 +90,13 @@ class Block:
 
     node: int
     text: str
-    is_title: bool
+    heading: int
     telling: bool
 
+    @property
+    def is_title(self) -> bool:
+        return self.heading == 1
+
 
 class _Element(NamedTuple):
     tag: str
@@ -154,6 +171,7 @@ class Page:
                 self._open(tag, attributes)
         self._add_text(html[position:])
         self._end_block()
+        self._mark_headings()
         self._mark_furniture()
         self._mark_article()
 
@@ -172,11 +190,11 @@ class Page:
         self._parts, self._linked_chars = [], 0
         if text:
             holder = self._innermost_block()
-            is_title = holder.tag == "h1"
+            heading = _HEADING_LEVELS.get(holder.tag, NO_HEADING)
             only_links = linked > 0 and 5 * linked > 4 * sum(map(str.isalnum, text))
             in_prose = holder.tag in _PROSE and self.nodes[holder.node].in_article
-            telling = is_title or in_prose or not only_links
-            self.blocks.append(Block(holder.node, text, is_title, telling))
+            telling = heading == 1 or in_prose or not only_links
+            self.blocks.append(Block(holder.node, text, heading, telling))
 
     def _open(self, tag: str, attribute_text: str) -> None:
         if tag in _MUTE and attribute_text.endswith("/"):
@@ -236,6 +254,21 @@ class Page:
             chars[block.node] += block.telling * len(block.text)
         return chars
 
+    def _mark_headings(self) -> None:
+        """A heading within a header or a section is taken to head whatever holds that."""
+        openers = {block.node: block for block in reversed(self.blocks)}
+        for block in self.blocks:
+            if block.heading == NO_HEADING:
+                continue
+            node = self.nodes[block.node]
+            if block.node and openers[block.node] is block and not block.is_title:
+                node.furniture |= bool(_FURNITURE_HEADING.fullmatch(block.text))
+            node.heading = min(node.heading, block.heading)
+        for node in reversed(self.nodes):
+            if node.tag in ("header", "hgroup", "section") and not node.furniture:
+                holder = self.nodes[node.parent]
+                holder.heading, node.heading = min(holder.heading, node.heading), NO_HEADING
+
     def _mark_furniture(self) -> None:
         """A name like "sidebar-layout" is no furniture if it wraps a title and most of the text."""
         chars = self._telling_chars()

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.dom import Page, stable_hash
+from storelens.llm.dom import NO_HEADING, Page, stable_hash
 from storelens.llm.rows import annotate, spare_name, text_of
 from storelens.llm.urls import host_of
 from storelens.llm.workers import each_text, map_batches, records
@@ -28,7 +28,8 @@ _NODE = ["host", "path"]
 _FRAGMENT_END = re.compile(r" [|·•–—] ")
 
 _OUTLINE = """layout long, wording long,
-    nodes array<struct<path: long, parent: int, core: boolean, style: long, chars: long>>,
+    nodes array<struct<
+        path: long, parent: int, core: boolean, heading: int, style: long, chars: long>>,
     fragments array<struct<path: long, fragment: long, chars: long>>"""
 _CONTENT = "layout long, blocks array<struct<node: int, text: string>>"
 
@@ -39,14 +40,19 @@ class Pruning:
 
     That is ``attenuation`` times the importance of what it holds, weighted by length, and for the
     rest the entropy of its presentation. So a rigid frame counts against what stands in it.
+
+    Unmarked comments and rotating adverts vary as an article does. So on a page that does not mark
+    its article, that is the smallest branch around the top heading which holds ``article_share``
+    of the information left, and the branches beside it go too.
     """
 
     threshold: float = 0.5
     attenuation: float = 0.9
+    article_share: float = 0.4
 
 
 def _layout(page: Page) -> int:
-    return stable_hash(str([(node.path, node.core) for node in page.nodes]))
+    return stable_hash(str([(node.path, node.core, node.heading) for node in page.nodes]))
 
 
 def _outline(html: str) -> dict[str, Any]:
@@ -57,6 +63,7 @@ def _outline(html: str) -> dict[str, Any]:
             "path": node.path,
             "parent": node.parent,
             "core": node.core,
+            "heading": node.heading,
             "style": stable_hash(str([*node.children.items()])),
             "chars": 0,
         }
@@ -138,7 +145,7 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
     return _merge(_outlines(pages))
 
 
-def _kept_nodes(nodes: list[dict[str, Any]], pruning: Pruning) -> list[bool]:
+def _important_nodes(nodes: list[dict[str, Any]], pruning: Pruning) -> list[bool]:
     """Importance flows up and pruning down. The way to the most informative node is never cut."""
 
     def blend(node: dict[str, Any], held: float) -> float:
@@ -164,16 +171,38 @@ def _kept_nodes(nodes: list[dict[str, Any]], pruning: Pruning) -> list[bool]:
     ]
 
 
+def _within_article(nodes: list[dict[str, Any]], kept: list[bool], share: float) -> list[bool]:
+    """The kept nodes that lie in the article's branch. Without a heading, that is all of them."""
+    held = [keep * node["mean_chars"] * node["content"] for node, keep in zip(nodes, kept)]
+    for number in range(len(nodes) - 1, 0, -1):
+        held[nodes[number]["parent"]] += held[number]
+    around = [0] * len(nodes)
+    for number, node in enumerate(nodes):
+        around[number] = number if held[number] >= share * held[0] else around[node["parent"]]
+
+    headed = [n for n, node in enumerate(nodes) if held[n] and node["heading"] < NO_HEADING]
+    if not headed or any(node["core"] for node in nodes):
+        return kept
+    # The first of the top headings counts, unless it stands over the whole page like a site's name.
+    article = around[min(headed, key=lambda n: (nodes[n]["heading"], held[around[n]] == held[0]))]
+    inside = [False] * len(nodes)
+    for number, node in enumerate(nodes):
+        inside[number] = number == article or inside[node["parent"]]
+    return [keep and within for keep, within in zip(kept, inside)]
+
+
 def _prune(batches: Iterator[pa.RecordBatch], pruning: Pruning) -> Iterator[dict[str, Any]]:
     for layout in records(batches):
-        yield {"key": layout["key"], "kept": _kept_nodes(layout["nodes"], pruning)}
+        important = _important_nodes(layout["nodes"], pruning)
+        kept = _within_article(layout["nodes"], important, pruning.article_share)
+        yield {"key": layout["key"], "kept": kept}
 
 
 def _pruned_layouts(outlines: DataFrame, pruning: Pruning) -> DataFrame:
     shapes = outlines.groupBy("host", "layout").agg(F.min("nodes").alias("nodes"))
     nodes = shapes.select("host", "layout", F.posexplode("nodes").alias("number", "node"))
     weighed = lookup(nodes.select("host", "layout", "number", "node.*"), _merge(outlines), _NODE)
-    node = F.struct("number", "parent", "core", "mean_chars", "presentation", "content")
+    node = F.struct("number", "parent", "core", "heading", "mean_chars", "presentation", "content")
     layouts = weighed.groupBy(F.struct("host", "layout").alias("key")).agg(
         F.sort_array(F.collect_list(node)).alias("nodes")
     )

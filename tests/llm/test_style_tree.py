@@ -27,7 +27,7 @@ def unmarked_page(number):
     return f"""<div>Welcome to the gazette, your daily paper</div>
         <div><div><div>Opening hours are nine to five. Ring the bell twice and wait.</div>
                   <div>{prose(50 + number, 2)}</div></div>
-             <div><h2>{prose(number, 4)}</h2><p>{prose(number + 20)}<p>All rights reserved.
+             <div><p>{prose(number, 4)}</p><p>{prose(number + 20)}<p>All rights reserved.
         </div></div>
         <div>Printed on 2024-03-{number:02d} | Visitor {number * 977} | {prose(number, 1)}</div>"""
 
@@ -53,6 +53,8 @@ def article(number):
         ("<p hidden>a<p style='display: none'>b<p>c<button>d</button><form>e</form>", ["c"]),
         ("<article><table><tr><td>a<td>b<tr><td>c</table><ul><li>d<li>e</ul>", [*"abcde"]),
         ("<article class='post tag-social has-comments'><h2>T</h2>body</article>", ["T", "body"]),
+        ("<div>x<div class=k><h3>12 Comments</h3><div>y</div></div></div>", ["x"]),
+        ("<div>x<h3>Comments</h3>y</div>", ["x", "Comments", "y"]),
         ("<p>a<svg/>b<svg><text>c</text></svg></div>d<a href='never closed", ["ab", "d"]),
     ],
 )
@@ -89,6 +91,22 @@ def test_a_template_is_learnt_from_its_own_host_and_not_from_copies(frame):
     assert texts[20] == "\n".join(telling(unmarked_page(0)))
 
 
+def test_unmarked_comments_and_adverts_beside_the_article_go(frame):
+    layouts = [
+        "<div class=a1>{ad}</div><div class=b2><h1>{title}</h1><p>{one}<p>{two}</div><div>{talk}",
+        "<h1>Site</h1><div><div><h1>{title}</h1></div><div>{one}<p>{two}</div></div>{talk}",
+        "<table><tr><td>{ad}<td><h2>{title}</h2>{one}<br>{two}<tr><td><h2>Talk</h2>{talk}",
+        "<div><section><h1>{title}</h1>{one}</section><section>{two}</section></div><p>{talk}",
+    ]
+    rows, expected = [], []
+    for n in range(20):
+        words = {"title": 5, "one": 90, "two": 20, "ad": 12, "talk": 60}
+        parts = {name: prose(100 * n + count, count) for name, count in words.items()}
+        rows.append((n, f"//{n if n < 4 else 4 + n % 4}.example", layouts[n % 4].format(**parts)))
+        expected.append((n, "{title}\n{one}\n{two}".format(**parts)))
+    assert tuples(extract_main_text(frame(rows, PAGES)), "page_id", "text") == expected
+
+
 def test_a_rigid_presentation_counts_against_a_branch(frame):
     rows = [
         (n, "//a.example", f"<div>{prose(n)}</div>{'<div>' * 9}{prose(n + 9, 3)}") for n in range(3)
