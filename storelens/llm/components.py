@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.operators.joins import lookup
-from storelens.sources.scratch import materialize
+from storelens.sources.scratch import Succession
 
 
 def _lowest(links: DataFrame) -> DataFrame:
@@ -42,7 +42,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     oriented = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    current = materialize(oriented.where(F.col("high") != F.col("low")).distinct())
+    table = Succession()
+    current = table.advance(oriented.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(current):
-        current = materialize(_small_star(_large_star(current)))
+        current = table.advance(_small_star(_large_star(current)))
     return current.toDF("node", "root")
