@@ -16,7 +16,7 @@ from storelens.llm.queries import PIECE_MODEL, read_table
 from storelens.llm.rows import WORD
 from storelens.llm.sentence_pieces import encode_pieces
 from storelens.llm.simhash import drop_near_duplicates
-from storelens.sources.scratch import materialize
+from storelens.sources.scratch import Succession, scratch_scope
 
 
 def _packed(docs: DataFrame, *columns: str) -> DataFrame:
@@ -68,8 +68,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder.
+
+    A stage's working tables, and the result of the stage before it, are freed when it ends.
+    """
+    docs, stored = read_table(spark, sf_dir, "documents"), Succession()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            docs = stored.advance(stage(spark, docs, sf_dir))
     return docs
