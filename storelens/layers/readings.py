@@ -23,6 +23,13 @@ def type_reading_keys(bronze: DataFrame) -> DataFrame:
     return bronze.withColumns({"trade_date": read_date("trade_date"), "hour": read_integer("hour")})
 
 
+def reading_time() -> Column:
+    """The start of a raw reading's hour; null unless its date and hour of the day are readable."""
+    hour = read_integer("hour")
+    since_midnight = F.make_dt_interval(hours=F.when(hour.between(0, 23), hour))
+    return read_date("trade_date").cast("timestamp_ntz") + since_midnight
+
+
 def type_footfall(bronze: DataFrame) -> DataFrame:
     """Type the date, the hour and the count. Unreadable text becomes null."""
     return type_reading_keys(bronze).withColumn("footfall", read_integer("footfall"))

@@ -30,8 +30,6 @@ class CounterAlertStream:
     again and replace the stored ones, which extends or joins them.
     """
 
-    needs_order = True
-
     def __init__(self, lake: Lake, min_hours: int = 3, hours: TradingHours = TRADING_HOURS) -> None:
         self.lake = lake
         self.min_hours = min_hours

@@ -42,8 +42,6 @@ class HourlySalesStream:
     counted; for the few with more, a small table of revisions does.
     """
 
-    needs_order = True
-
     def __init__(self, lake: Lake, stores: DataFrame, hours: TradingHours = TRADING_HOURS) -> None:
         self.lake = lake
         self.stores = stores

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens import schemas
+from storelens.functions.parsing import read_time
 from storelens.layers.bills import outcome
+from storelens.layers.readings import reading_time
 from storelens.sources.lake import open_lake
 from storelens.streaming.checkouts import CheckoutRateStream, SellingSessionStream
 from storelens.streaming.counter_alerts import CounterAlertStream
@@ -62,7 +64,7 @@ def stream_hourly_sales(
     """Keep live sales totals per store and hour, waiting a day for late rows."""
     chain = Chain(spark, data_dir)
     job = HourlySalesStream(open_lake(spark, root).within("live_sales"), chain.stores())
-    return replay(job, chain, ["raw_bills"], pace)
+    return replay(job, chain, ["raw_bills"], pace, happened=read_time("bill_ts"))
 
 
 def stream_counter_alerts(
@@ -70,7 +72,7 @@ def stream_counter_alerts(
 ) -> DataFrame:
     """Raise one alert whenever a store's counter fails for three hours in a row."""
     job = CounterAlertStream(open_lake(spark, root).within("live_alerts"))
-    return replay(job, Chain(spark, data_dir), ["raw_footfall"], pace)
+    return replay(job, Chain(spark, data_dir), ["raw_footfall"], pace, happened=reading_time())
 
 
 def stream_checkout_rate(
@@ -79,7 +81,7 @@ def stream_checkout_rate(
     """Keep each city's bills over the past hour, at every quarter of an hour."""
     chain = Chain(spark, data_dir)
     job = CheckoutRateStream(open_lake(spark, root).within("live_checkouts"), chain.stores())
-    return replay(job, chain, ["raw_bills"], pace)
+    return replay(job, chain, ["raw_bills"], pace, happened=read_time("bill_ts"))
 
 
 def stream_selling_sessions(
@@ -88,4 +90,4 @@ def stream_selling_sessions(
     """Keep each store's spells of continuous selling, which expose lulls and till stoppages."""
     chain = Chain(spark, data_dir)
     job = SellingSessionStream(open_lake(spark, root).within("live_sessions"), chain.stores())
-    return replay(job, chain, ["raw_bills"], pace)
+    return replay(job, chain, ["raw_bills"], pace, happened=read_time("bill_ts"))
