@@ -10,7 +10,14 @@ from tests.comparing import assert_same_rows, defined
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if name in defined_names()]
-UNDEFINED = [name for name in QUERIES if name not in defined_names()]
+# These describe stored tables, with so many rows whatever the tables hold.
+SUMMARIES = {
+    "stored_gold_reports": (59, "row_count"),
+    "single_stage_rerun": (60, "row_count"),
+    "lake_format_migration": (16, "row_count"),
+    "load_rollback": (7, "rows_after"),
+}
+UNDEFINED = [name for name in QUERIES if name not in {*defined_names(), *SUMMARIES}]
 
 
 @pytest.fixture(scope="module")
@@ -43,3 +50,10 @@ def test_query_matches_its_definition(request, results, name, feeds):
 @pytest.mark.parametrize("feeds", ["empty_dir"])
 def test_empty_feeds_give_no_rows(results, name, feeds):
     assert results[name, feeds].result().num_rows == 0
+
+
+@pytest.mark.parametrize("name", SUMMARIES)
+@pytest.mark.parametrize("feeds", ["empty_dir"])
+def test_empty_tables_are_summarised_as_zeros(results, name, feeds):
+    rows, counted = SUMMARIES[name]
+    assert results[name, feeds].result()[counted].to_pylist() == [0] * rows
