@@ -97,4 +97,6 @@ def judge_documents(
             "kept": ~failed & ~depleted,
         }
 
-    return rows.annotate(docs.withColumn(name, facts), own["key"], notes, verdict).drop(name)
+    # A filter on the verdict can't be pushed through a generator, so it won't measure texts again.
+    described = docs.withColumn(name, F.explode(F.array(facts)))
+    return rows.annotate(described, own["key"], notes, verdict).drop(name)
