@@ -86,8 +86,10 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     key, copy = spare_name(docs, "_key"), spare_name(docs, "_copy")
     keepers = _grouped(docs, simhash).groupBy("group").agg(first.alias(key)).select(key)
     repeats = Window.partitionBy(key).orderBy(copy)
+    # With exactly the keepers' type, the join reuses the window's shuffle.
+    own_key = document_key().cast(keepers.schema[key].dataType.simpleString())
     return (
-        docs.withColumns({key: document_key(), copy: F.xxhash64(F.struct("*").cast("string"))})
+        docs.withColumns({key: own_key, copy: F.xxhash64(F.struct("*").cast("string"))})
         .withColumn(copy, F.row_number().over(repeats))
         .where(F.col(copy) == 1)
         .join(keepers, key)
