@@ -75,3 +75,10 @@ def scratch_scope() -> Iterator[None]:
     with ExitStack() as owner:
         owner.callback(_scope.reset, _scope.set(owner))
         yield
+
+
+def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Like :func:`materialize`, and free the scratch tables that were needed to build the rows."""
+    result = Succession()
+    with scratch_scope():
+        return result.advance(build())
