@@ -10,7 +10,7 @@ from storelens.llm.text_measures import MEASURES, measure_texts
 from storelens.llm.workers import per_text
 from storelens.operators.joins import lookup
 from storelens.schemas import ddl
-from storelens.sources.scratch import materialize
+from storelens.sources.scratch import materialize, materialize_result
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,7 @@ def judge_documents(
     may be null or shared. Lines without a letter or digit always stay, and so does a line exactly
     at its limit. Texts of any length are read whole. An empty table gives an empty result.
     """
-    notes = materialize(_frequent_lines(docs, F.col(host), rules))
+    notes = materialize_result(lambda: _frequent_lines(docs, F.col(host), rules))
     name = rows.spare_name(docs, "_own")
     own = F.col(name)
     measured = per_text(docs.sparkSession, measure_texts, ddl(dict.fromkeys(MEASURES, "long")))

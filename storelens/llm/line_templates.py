@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm.rows import WORD, annotate, document_key, let, numbered_lines, without_lines
 from storelens.operators.joins import lookup
-from storelens.sources.scratch import materialize
+from storelens.sources.scratch import materialize, materialize_result
 
 FIELD = "<*>"
 
@@ -110,6 +110,14 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     return named.select("template", "documents", F.col("first.id").alias("first_doc_id"))
 
 
+def _lines_to_drop(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
+    uses, recurring, _ = _parse(docs, tree)
+    doomed = lookup(uses, recurring, ["template_id"], "inner")
+    if keep_first:
+        doomed = doomed.where(F.col("key.content") != F.col("first.content"))
+    return doomed.groupBy("key").agg(F.collect_set("number").alias("numbers"))
+
+
 def drop_template_lines(
     docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False
 ) -> DataFrame:
@@ -122,11 +130,7 @@ def drop_template_lines(
     name. Null and empty texts are unchanged, as are blank lines and lines whose tokens all have
     digits. Texts of any length are parsed whole. An empty table gives an empty result.
     """
-    uses, recurring, _ = _parse(docs, tree)
-    doomed = lookup(uses, recurring, ["template_id"], "inner")
-    if keep_first:
-        doomed = doomed.where(F.col("key.content") != F.col("first.content"))
-    notes = materialize(doomed.groupBy("key").agg(F.collect_set("number").alias("numbers")))
+    notes = materialize_result(lambda: _lines_to_drop(docs, tree, keep_first))
     return annotate(
         docs,
         document_key(),

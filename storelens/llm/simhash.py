@@ -18,7 +18,7 @@ from storelens.llm.gray_index import PAGE_SIZE, hamming_links
 from storelens.llm.rows import document_key, spare_name, text_of
 from storelens.llm.workers import per_text
 from storelens.operators.joins import lookup
-from storelens.sources.scratch import materialize
+from storelens.sources.scratch import materialize, materialize_result
 
 _SHINGLES_AT_ONCE = 1 << 15
 
@@ -84,7 +84,9 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     """
     first = F.min_by("key", F.struct(F.isnull("key.id"), "key"))
     key, copy = spare_name(docs, "_key"), spare_name(docs, "_copy")
-    keepers = _grouped(docs, simhash).groupBy("group").agg(first.alias(key)).select(key)
+    keepers = materialize_result(
+        lambda: _grouped(docs, simhash).groupBy("group").agg(first.alias(key)).select(key)
+    )
     repeats = Window.partitionBy(key).orderBy(copy)
     # With exactly the keepers' type, the join reuses the window's shuffle.
     own_key = document_key().cast(keepers.schema[key].dataType.simpleString())
