@@ -99,4 +99,4 @@ def judge_documents(
 
     # A filter on the verdict can't be pushed through a generator, so it won't measure texts again.
     described = docs.withColumn(name, F.explode(F.array(facts)))
-    return rows.annotate(described, own["key"], notes, verdict).drop(name)
+    return rows.annotate(described, own["key"], notes.hint("merge"), verdict).drop(name)

@@ -131,10 +131,11 @@ def drop_template_lines(
     digits. Texts of any length are parsed whole. An empty table gives an empty result.
     """
     notes = materialize_result(lambda: _lines_to_drop(docs, tree, keep_first))
+    # A fixed share of any corpus loses lines, so the notes are merged rather than broadcast.
     return annotate(
         docs,
         document_key(),
-        notes,
+        notes.hint("merge"),
         lambda note: {
             "text": without_lines(F.col("text"), note["numbers"]),
             "n_lines_dropped": F.coalesce(F.array_size(note["numbers"]), F.lit(0)).cast("long"),
