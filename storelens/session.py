@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job compiles more classes than the default cache holds, and later stages reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Lookups leave hot keys to adaptive execution, which splits them at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
