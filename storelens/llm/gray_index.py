@@ -5,12 +5,13 @@ fingerprints below it share, under a ``mask``. Masks only gain bits on the way d
 accumulate, and two nodes that differ too much already rule out every pair below them.
 
 The top nodes are pages of bounded size, which Spark pairs up; a task descends from one pair. So
-that a page meets few others, the order is built once for each of ``max_distance + 1`` bit blocks,
-with that block in front: two fingerprints within the distance agree on at least one block.
+that a page meets few others, the hierarchy is built once for each of the :class:`BlockOrders`.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,53 @@ from storelens.sources.scratch import materialize
 from storelens.sources.shipping import ship_library
 
 PAGE_SIZE = 1 << 15
+FRONT_BLOCKS = 2
 _PAIRS_AT_ONCE = 1 << 16
 
 Level = tuple[np.ndarray, np.ndarray]
+# A block's place before and after, counted from the highest bit, and its width.
+Move = tuple[int, int, int]
+
+
+@dataclass(frozen=True)
+class BlockOrders:
+    """Arrangements of a fingerprint's bits, in one of which two close ones begin alike.
+
+    Of ``max_distance + front_blocks`` blocks, fingerprints within the distance agree on at least
+    ``front_blocks``, and each such choice has its turn at the front. For 3 bits, two blocks give
+    ten turns and a front of 25 bits, whose values fill a page each at about 10^12 fingerprints.
+    """
+
+    max_distance: int
+    front_blocks: int = FRONT_BLOCKS
+
+    def __post_init__(self) -> None:
+        if self.front_blocks < 1 or not 0 <= self.max_distance <= 64 - self.front_blocks:
+            raise ValueError(f"64 bits can't be cut into these blocks: {self}")
+
+    @property
+    def front_bits(self) -> int:
+        """The number of leading bits that lie in the front blocks at every turn."""
+        return sum(sorted(self._widths())[: self.front_blocks])
+
+    def codes(self, fingerprint: Column) -> Column:
+        """An array with the fingerprint's code at each turn."""
+        return F.array(*(_moved(fingerprint, moves) for moves in self._turns()))
+
+    def restored(self, code: Column, turn: Column) -> Column:
+        """The fingerprint that has this code at this turn."""
+        back = ([(to, source, width) for source, to, width in moves] for moves in self._turns())
+        return F.array(*(_moved(code, moves) for moves in back))[turn]
+
+    def _widths(self) -> list[int]:
+        blocks = self.max_distance + self.front_blocks
+        return [(64 + block) // blocks for block in range(blocks)]
+
+    def _turns(self) -> Iterator[list[Move]]:
+        blocks = list(zip(accumulate(self._widths(), initial=0), self._widths()))
+        for front in combinations(blocks, self.front_blocks):
+            sources, widths = zip(*front, *(block for block in blocks if block not in front))
+            yield list(zip(sources, accumulate(widths, initial=0), widths))
 
 
 def _levels(codes: np.ndarray, height: int) -> list[Level]:
@@ -41,12 +86,12 @@ def _levels(codes: np.ndarray, height: int) -> list[Level]:
 
 
 def close_pairs(
-    left: np.ndarray, right: np.ndarray, max_distance: int, block_bits: int
+    left: np.ndarray, right: np.ndarray, max_distance: int, front_bits: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions of the codes within the distance that agree on their leading ``block_bits``."""
+    """Positions of the codes within the distance that agree on their leading ``front_bits``."""
     height = max(len(left), len(right)).bit_length()
     ours, theirs = _levels(left, height), _levels(right, height)
-    free_bits = np.uint64((1 << 64 - block_bits) - 1)
+    free_bits = np.uint64((1 << 64 - front_bits) - 1)
     pending = [(height - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
     while pending:
         level, parents, other_parents = pending.pop()
@@ -79,7 +124,7 @@ def _unite(roots: np.ndarray, nodes: np.ndarray, others: np.ndarray) -> None:
 
 
 def _link_pages(
-    batches: Iterator[pa.RecordBatch], max_distance: int, block_bits: int
+    batches: Iterator[pa.RecordBatch], max_distance: int, front_bits: int
 ) -> Iterator[pa.RecordBatch]:
     """A spanning forest of the close codes in each pair of pages, or in a page on its own."""
     for batch in batches:
@@ -89,7 +134,7 @@ def _link_pages(
                 right = other_page.values.to_numpy().view(np.uint64)
                 codes = np.concatenate([left, right])
             roots = np.arange(len(codes))
-            for nodes, others in close_pairs(left, right, max_distance, block_bits):
+            for nodes, others in close_pairs(left, right, max_distance, front_bits):
                 _unite(roots, nodes, others + len(codes) - len(right))
             linked = np.flatnonzero(roots != np.arange(len(codes)))
             turns, signed = np.full(len(linked), turn.as_py(), np.int32), codes.view(np.int64)
@@ -98,9 +143,12 @@ def _link_pages(
             )
 
 
-def _rotated(code: Column, bits: Column) -> Column:
-    high = F.call_function("shiftleft", code, bits)
-    return high.bitwiseOR(F.call_function("shiftrightunsigned", code, 64 - bits))
+def _moved(code: Column, moves: Iterable[Move]) -> Column:
+    blocks = (
+        F.shiftleft(F.shiftrightunsigned(F.shiftleft(code, source), 64 - width), 64 - to - width)
+        for source, to, width in moves
+    )
+    return reduce(lambda bits, block: bits.bitwiseOR(block), blocks)
 
 
 def _gray_rank(code: Column) -> Column:
@@ -110,17 +158,12 @@ def _gray_rank(code: Column) -> Column:
     return F.aggregate(F.lit([1, 2, 4, 8, 16, 32]), code, fold_in)
 
 
-def _pages(fingerprints: DataFrame, blocks: int, page_size: int) -> DataFrame:
-    """Runs of ``codes`` in Gray order, for each ``turn`` that brings a block to the front."""
-    block_bits = 64 // blocks
-    turns = F.explode(F.lit([block * block_bits for block in range(blocks)])).alias("turn")
-    entries = (
-        fingerprints.select("fingerprint", turns)
-        .select("turn", _rotated(F.col("fingerprint"), F.col("turn")).alias("code"))
-        .withColumn("rank", _gray_rank(F.col("code")))
-    )
-    block = F.shiftrightunsigned("code", 64 - block_bits)
-    rims = F.array(F.min_by(block, "rank"), F.max_by(block, "rank"))
+def gray_pages(fingerprints: DataFrame, orders: BlockOrders, page_size: int) -> DataFrame:
+    """Runs of ``codes`` in Gray order, for each ``turn`` that brings other blocks to the front."""
+    codes = F.posexplode(orders.codes(F.col("fingerprint"))).alias("turn", "code")
+    entries = fingerprints.select(codes).withColumn("rank", _gray_rank(F.col("code")))
+    front = F.shiftrightunsigned("code", 64 - orders.front_bits)
+    rims = F.array(F.min_by(front, "rank"), F.max_by(front, "rank"))
     return (
         with_index(entries, ["turn", "rank"], "place")
         .groupBy("turn", F.floor(F.col("place") / page_size).alias("page"))
@@ -133,40 +176,43 @@ def _pages(fingerprints: DataFrame, blocks: int, page_size: int) -> DataFrame:
     )
 
 
-def _page_pairs(pages: DataFrame, max_distance: int) -> DataFrame:
-    """Pages that may hold close codes. They can share only their first or last block value."""
-    rims = pages.select("turn", F.explode("rims").alias("block"), "page", "pattern", "mask")
-    others = rims.toDF("turn", "block", "other", "other_pattern", "other_mask")
+def page_pairs(pages: DataFrame, max_distance: int) -> DataFrame:
+    """Pages that may hold close codes. They can share only their first or last front."""
+    rims = pages.select("turn", F.explode("rims").alias("front"), "page", "pattern", "mask")
+    others = rims.toDF("turn", "front", "other", "other_pattern", "other_mask")
     known = F.col("mask").bitwiseAND(F.col("other_mask"))
     differing = F.col("pattern").bitwiseXOR(F.col("other_pattern")).bitwiseAND(known)
     return (
-        rims.join(others, ["turn", "block"])
+        rims.join(others, ["turn", "front"])
         .where((F.col("page") < F.col("other")) & (F.bit_count(differing) <= max_distance))
         .select("turn", "page", "other")
     )
 
 
 def hamming_links(
-    fingerprints: DataFrame, max_distance: int, page_size: int = PAGE_SIZE
+    fingerprints: DataFrame,
+    max_distance: int,
+    page_size: int = PAGE_SIZE,
+    front_blocks: int = FRONT_BLOCKS,
 ) -> DataFrame:
     """Links ``(a, b)`` that connect any two 64-bit ``fingerprint`` values within the distance.
 
     They connect exactly what all close pairs would, but a task returns fewer links than it has
-    fingerprints, however dense these lie. No task holds more than two pages.
+    fingerprints, however dense these lie. No task holds more than two pages. ``page_size`` and
+    ``front_blocks`` affect only the cost.
     """
-    if not 0 <= max_distance < 64:
-        raise ValueError(f"the distance must be from 0 to 63 bits, got {max_distance}")
+    orders = BlockOrders(max_distance, front_blocks)
     ship_library(fingerprints.sparkSession)
-    blocks = max_distance + 1
-    pages = materialize(_pages(fingerprints.select("fingerprint").distinct(), blocks, page_size))
+    distinct = fingerprints.select("fingerprint").distinct()
+    pages = materialize(gray_pages(distinct, orders, page_size))
     contents = pages.select("turn", "page", "codes")
-    pairs = materialize(_page_pairs(pages, max_distance))
+    pairs = materialize(page_pairs(pages, max_distance))
     paired = lookup(
         lookup(pairs, contents, ["turn", "page"]),
         contents.toDF("turn", "other", "other_codes"),
         ["turn", "other"],
     )
     work = paired.unionByName(contents, allowMissingColumns=True)
-    link = partial(_link_pages, max_distance=max_distance, block_bits=64 // blocks)
+    link = partial(_link_pages, max_distance=max_distance, front_bits=orders.front_bits)
     links = work.select("turn", "codes", "other_codes").mapInArrow(link, "turn int, a long, b long")
-    return links.select(*[_rotated(F.col(end), 64 - F.col("turn")).alias(end) for end in "ab"])
+    return links.select(*[orders.restored(F.col(end), F.col("turn")).alias(end) for end in "ab"])

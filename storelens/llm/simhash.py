@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from storelens.llm.components import connected_components
-from storelens.llm.gray_index import PAGE_SIZE, hamming_links
+from storelens.llm.gray_index import FRONT_BLOCKS, PAGE_SIZE, hamming_links
 from storelens.llm.rows import document_key, spare_name, text_of
 from storelens.llm.workers import per_text
 from storelens.operators.joins import lookup
@@ -36,6 +36,7 @@ class SimHash:
     max_distance: int = 3
     seed: int = 42
     page_size: int = PAGE_SIZE
+    front_blocks: int = FRONT_BLOCKS
 
     def fingerprint(self, text: bytes) -> int:
         """The 64 bits as a signed number, which is how Spark holds them."""
@@ -57,7 +58,8 @@ def _grouped(docs: DataFrame, simhash: SimHash) -> DataFrame:
     """Per row its ``key``, its ``fingerprint`` and the fingerprint that names its ``group``."""
     fingerprint = per_text(docs.sparkSession, simhash.fingerprints, "long")(text_of())
     signed = materialize(docs.select(document_key().alias("key"), fingerprint.alias("fingerprint")))
-    roots = connected_components(hamming_links(signed, simhash.max_distance, simhash.page_size))
+    links = hamming_links(signed, simhash.max_distance, simhash.page_size, simhash.front_blocks)
+    roots = connected_components(links)
     rooted = lookup(signed, roots.toDF("fingerprint", "root"), ["fingerprint"])
     return rooted.select("key", "fingerprint", F.coalesce("root", "fingerprint").alias("group"))
 

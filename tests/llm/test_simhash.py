@@ -5,13 +5,15 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from storelens.llm.components import connected_components
-from storelens.llm.gray_index import close_pairs, hamming_links
+from storelens.llm.gray_index import BlockOrders, close_pairs, gray_pages, hamming_links, page_pairs
 from storelens.llm.queries import simhash_components
 from storelens.llm.rows import WORD
 from storelens.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from storelens.sources.scratch import materialize
 from tests.comparing import tuples
 from tests.llm.texts import DOCUMENTS, odd_documents, prose, table_rows
 
@@ -56,20 +58,40 @@ def test_the_query_equals_comparing_all_pairs(spark, sample_dir):
 
 def test_the_hierarchy_finds_exactly_the_close_pairs():
     codes = np.array(wandering_codes(700), np.uint64)
-    blocks = close_pairs(codes, codes[:37].copy(), max_distance=3, block_bits=0)
+    blocks = close_pairs(codes, codes[:37].copy(), max_distance=3, front_bits=0)
     found = sorted(np.vstack([np.column_stack(block) for block in blocks]).tolist())
     assert found == [pair for pair in all_close_pairs(codes, 3) if pair[1] < 37]
 
 
-@pytest.mark.parametrize(("distance", "page_size"), [(3, 5), (3, 10_000), (4, 64), (1, 1), (0, 7)])
-def test_links_connect_what_all_close_pairs_would(frame, distance, page_size):
+@pytest.mark.parametrize(
+    ("distance", "page_size", "front"),
+    [(3, 5, 2), (3, 10_000, 2), (4, 64, 2), (1, 1, 2), (0, 7, 2), (3, 5, 1), (0, 7, 1), (2, 9, 3)],
+)
+def test_links_connect_what_all_close_pairs_would(frame, distance, page_size, front):
     codes = wandering_codes(600)
     signed = np.array(codes, np.uint64).view(np.int64).tolist()
-    links = hamming_links(frame([*zip(signed)], "fingerprint long"), distance, page_size)
+    links = hamming_links(frame([*zip(signed)], "fingerprint long"), distance, page_size, front)
     close = [(signed[a], signed[b]) for a, b in all_close_pairs(codes, distance)]
     assert smallest_reachable(signed, links.collect()) == smallest_reachable(signed, close)
 
 
+def test_pages_meet_few_others_when_all_fingerprints_share_a_quarter_of_their_bits(spark):
+    fingerprint = F.shiftrightunsigned(F.xxhash64("id"), 16).alias("fingerprint")
+    crowd = spark.range(4000).select(fingerprint)
+
+    def pairs_per_page(orders):
+        pages = materialize(gray_pages(crowd, orders, page_size=50))
+        return page_pairs(pages, orders.max_distance).count() / pages.count()
+
+    assert pairs_per_page(BlockOrders(3)) < 1 < 5 < pairs_per_page(BlockOrders(3, front_blocks=1))
+
+
+@pytest.mark.parametrize(("distance", "front"), [(-1, 2), (63, 2), (3, 0)])
+def test_impossible_blocks_are_refused(distance, front):
+    with pytest.raises(ValueError, match="blocks"):
+        BlockOrders(distance, front)
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(frame):
     chain = random.Random(1).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((900, spoke) for spoke in range(800, 1000))]
