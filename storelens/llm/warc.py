@@ -129,7 +129,7 @@ def _describe(record: Record) -> dict[str, Any]:
         "url": field("warc-target-uri"),
         "page_id": _number(field("page-id")),
         "refers_to": _number(field("refers-to-page-id")),
-        "payload_bytes": stated_size if is_revisit else len(record.payload),
+        "payload_bytes": stated_size if is_revisit else record.payload_bytes,
         "payload_digest": field("warc-payload-digest"),
         "payload": None if is_revisit else record.payload,
     }
@@ -137,11 +137,11 @@ def _describe(record: Record) -> dict[str, Any]:
 
 def _read_partition(batches: Iterator[pa.RecordBatch], payloads: bool) -> Iterator[dict[str, Any]]:
     for file in records(batches):
-        shared = file if payloads else {**file, "payload": None}
         with part_files.open_file(file["path"]) as stream:
+            buffered = pa.BufferedInputStream(stream, 1 << 22)
             try:
-                for record in read_records(pa.BufferedInputStream(stream, 1 << 22)):
-                    yield _describe(record) | shared
+                for record in read_records(buffered, payloads=payloads):
+                    yield _describe(record) | file
             except DamagedArchive as error:
                 raise DamagedArchive(f"{file['path']}: {error}") from error
 

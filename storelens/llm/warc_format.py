@@ -5,13 +5,17 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from typing import BinaryIO, NamedTuple
 
 _GZIP = zlib.MAX_WBITS | 16
 _BLANK_LINE = b"\r\n\r\n"
-_READ_BYTES = 1 << 16
+_CHUNK_BYTES = 1 << 16
+_MAX_HEAD_BYTES = 1 << 24
 _FOLDED = re.compile(r"\r\n[ \t]+")
 
+Chunks = Iterator[bytes]
+
 
 class DamagedArchive(ValueError):
     """An archive is cut off, badly framed, or does not match its digests."""
@@ -23,7 +27,8 @@ class Record(NamedTuple):
     offset: int
     headers: dict[str, str]
     http_headers: dict[str, str]
-    payload: bytes
+    payload: bytes | None
+    payload_bytes: int
 
 
 def digest(content: bytes) -> str:
@@ -44,47 +49,101 @@ def _fields(head: bytes) -> dict[str, str]:
     return {name.lower(): value.strip(" \t") for name, _, value in pairs}
 
 
-def _verify(content: bytes, claim: str | None, what: str) -> None:
+class _Members:
+    """The gzip members of a stream. ``position`` counts the bytes that have been inflated."""
+
+    def __init__(self, stream: BinaryIO, read_bytes: int) -> None:
+        self._stream, self._read_bytes, self._pending = stream, read_bytes, b""
+        self.position = 0
+
+    def has_more(self) -> bool:
+        self._pending = self._pending or self._stream.read(self._read_bytes)
+        return bool(self._pending)
+
+    def inflate_next(self) -> Chunks:
+        inflater = zlib.decompressobj(_GZIP)
+        while not inflater.eof:
+            if not self.has_more():
+                raise ValueError("the archive ends within the record")
+            chunk = inflater.decompress(self._pending, _CHUNK_BYTES)
+            unread = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+            self.position += len(self._pending) - len(unread)
+            self._pending = unread
+            yield chunk
+
+
+def _split_head(chunks: Chunks) -> tuple[bytes, Chunks]:
+    """What stands before the first blank line, and what follows it."""
+    seen = b""
+    for chunk in chunks:
+        seen += chunk
+        if _BLANK_LINE in seen:
+            break
+        if len(seen) > _MAX_HEAD_BYTES:
+            raise ValueError(f"a header runs on for more than {_MAX_HEAD_BYTES} bytes")
+    head, _, rest = seen.partition(_BLANK_LINE)
+    return head, chain([rest], chunks)
+
+
+def _framed(chunks: Chunks, length: int) -> Chunks:
+    """The first ``length`` bytes, after which a blank line must end the member."""
+    after = b""
+    for chunk in chunks:
+        block, after = chunk[:length], after + chunk[length:]
+        if len(after) > len(_BLANK_LINE):
+            break
+        length -= len(block)
+        yield block
+    if after != _BLANK_LINE:
+        raise ValueError("the block does not end where its Content-Length says")
+
+
+def _verified(chunks: Chunks, claim: str | None, what: str) -> Chunks:
+    """The same chunks, held against their digest once the last has passed."""
     if claim is None:
+        yield from chunks
         return
     algorithm, _, value = claim.partition(":")
-    actual = hashlib.new(algorithm.lower().replace("-", ""), content).digest()
+    running = hashlib.new(algorithm.lower().replace("-", ""))
+    for chunk in chunks:
+        running.update(chunk)
+        yield chunk
+    actual = running.digest()
     spellings = base64.b32encode(actual).decode().rstrip("="), actual.hex().upper()
     if value.upper().rstrip("=") not in spellings:
         raise ValueError(f"the {what} does not match its digest")
 
 
-def _unpack_record(member: bytes, offset: int) -> Record:
-    head, _, rest = member.partition(_BLANK_LINE)
-    headers = _fields(head)
+def _unpack_record(member: Chunks, offset: int, keep_payload: bool) -> Record:
+    head, rest = _split_head(member)
+    headers, http_headers = _fields(head), {}
     if not head.startswith(b"WARC/") or not headers.get("content-length", "").isdecimal():
         raise ValueError("no record header with a Content-Length")
-    length = int(headers["content-length"])
-    if rest[length:] != _BLANK_LINE:
-        raise ValueError("the block does not end where its Content-Length says")
-    payload, http_headers = rest[:length], {}
-    _verify(payload, headers.get("warc-block-digest"), "block")
+    block = _framed(rest, int(headers["content-length"]))
+    chunks = _verified(block, headers.get("warc-block-digest"), "block")
     if headers.get("content-type", "").startswith("application/http"):
-        http_head, _, payload = payload.partition(_BLANK_LINE)
+        http_head, chunks = _split_head(chunks)
         http_headers = _fields(http_head)
     if headers.get("warc-type") != "revisit" and "warc-truncated" not in headers:
-        _verify(payload, headers.get("warc-payload-digest"), "payload")
-    return Record(offset, headers, http_headers, payload)
-
-
-def read_records(stream: BinaryIO, read_bytes: int = _READ_BYTES) -> Iterator[Record]:
-    """The verified records of an archive, front to back, holding one of them at a time."""
-    pending, position = b"", 0
-    while pending := pending or stream.read(read_bytes):
-        offset, inflater, parts = position, zlib.decompressobj(_GZIP), []
+        chunks = _verified(chunks, headers.get("warc-payload-digest"), "payload")
+    payload = b"".join(chunks) if keep_payload else None
+    size = len(payload) if keep_payload else sum(map(len, chunks))
+    return Record(offset, headers, http_headers, payload, size)
+
+
+def read_records(
+    stream: BinaryIO, read_bytes: int = _CHUNK_BYTES, payloads: bool = True
+) -> Iterator[Record]:
+    """The verified records of an archive, front to back, holding one of them at a time.
+
+    A member is inflated chunk by chunk and only as far as its Content-Length. Without ``payloads``
+    no chunk is kept, so that a record of any size is verified in constant memory.
+    """
+    members = _Members(stream, read_bytes)
+    while members.has_more():
+        offset = members.position
         try:
-            while not inflater.eof:
-                if not (pending := pending or stream.read(read_bytes)):
-                    raise ValueError("the archive ends within the record")
-                parts.append(inflater.decompress(pending))
-                position += len(pending) - len(inflater.unused_data)
-                pending = inflater.unused_data
-            record = _unpack_record(b"".join(parts), offset)
+            record = _unpack_record(members.inflate_next(), offset, payloads)
         except (ValueError, zlib.error) as error:
             raise DamagedArchive(f"record at byte {offset}: {error}") from error
         yield record
