@@ -4,6 +4,7 @@ Both are one pass without a shuffle. The ``sentencepiece`` library supplies the
 normalisation; the pieces are chosen by :mod:`storelens.llm.viterbi`.
 """
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from io import BytesIO
@@ -27,7 +28,9 @@ _ROWS_DECODED_AT_ONCE = 256
 # Field numbers and enumeration values of the model file's protocol buffer.
 _PIECE_FIELD, _TRAINER_FIELD, _TYPE_FIELD = 1, 2, 3
 _UNIGRAM, _BPE = 1, 2
-_USER_DEFINED, _UNUSED = 4, 5
+_NORMAL, _USER_DEFINED, _UNUSED = 1, 4, 5
+# What a unigram model scores for each byte of a user-defined piece but the first.
+_SYMBOL_BONUS = 0.1
 
 
 def _varint(stream: BytesIO) -> int:
@@ -43,16 +46,27 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
         yield number, stream.read(size) if wire_type else size
 
 
-def _is_bpe(model_file: bytes) -> bool:
-    """The library does not tell a model's type. Models that can't be matched are refused."""
-    types = {_PIECE_FIELD: [], _TRAINER_FIELD: [_UNIGRAM]}
+def _types(model_file: bytes) -> tuple[int, list[int]]:
+    """The type of a model and of each piece, which the library does not tell."""
+    model_type, piece_types = _UNIGRAM, []
     for number, content in _fields(model_file):
-        if number in types:
-            types[number] += [value for field, value in _fields(content) if field == _TYPE_FIELD]
-    model_type = types[_TRAINER_FIELD][-1]
-    if model_type not in (_UNIGRAM, _BPE) or {_USER_DEFINED, _UNUSED} & {*types[_PIECE_FIELD]}:
-        raise ValueError("need a unigram or BPE model without user-defined or unused pieces")
-    return model_type == _BPE
+        if number == _PIECE_FIELD:
+            piece_types.append(dict(_fields(content)).get(_TYPE_FIELD, _NORMAL))
+        elif number == _TRAINER_FIELD:
+            model_type = dict(_fields(content)).get(_TYPE_FIELD, model_type)
+    if model_type not in (_UNIGRAM, _BPE) or _UNUSED in piece_types:
+        raise ValueError("need a unigram or BPE model without unused pieces")
+    return model_type, piece_types
+
+
+def _without_runs(ids: pa.ListArray, value: int) -> pa.ListArray:
+    """The same lists, with each run of ``value`` as one."""
+    values, starts = ids.values.to_numpy(), ids.offsets.to_numpy()
+    kept = np.ones(len(values) + 1, bool)
+    kept[1:-1] = (values[1:] != value) | (values[:-1] != value)
+    kept[starts] = True
+    places = np.flatnonzero(kept)
+    return pa.ListArray.from_arrays(places.searchsorted(starts).astype("i4"), values[places[:-1]])
 
 
 class PieceModel:
@@ -75,7 +89,13 @@ class PieceModel:
         self._added_prefix = " " * library.normalize("a").startswith(SPACE_MARK)
 
         scores = {piece: library.get_score(number) for piece, number in self._ids.items()}
-        self.segmenter = Segmenter(scores, _is_bpe(model_file))
+        model_type, types = _types(model_file)
+        symbols = [piece for piece, number in self._ids.items() if types[number] == _USER_DEFINED]
+        # User-defined pieces outscore others in a unigram model. BPE cuts them out before merging.
+        scores |= {symbol: _SYMBOL_BONUS * (len(symbol.encode()) - 1) for symbol in symbols}
+        longest_first = "|".join(map(re.escape, sorted(symbols, key=len, reverse=True)))
+        self._symbol = re.compile(f"({longest_first})") if symbols and model_type == _BPE else None
+        self.segmenter = Segmenter(scores, model_type == _BPE)
 
         # All paths meet between two characters whose touching bytes are neighbours in no piece.
         parts_at = np.ones((256, 256), bool)
@@ -86,7 +106,8 @@ class PieceModel:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         normalise = self._library.normalize
-        return self._cache.encode([normalise(text).encode() for text in texts.to_pylist()])
+        ids = self._cache.encode([normalise(text).encode() for text in texts.to_pylist()])
+        return ids if self._byte_ids else _without_runs(ids, self._library.unk_id())
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         surfaces = self._surfaces.take(ids.flatten()).fill_null(b"")
@@ -95,9 +116,13 @@ class PieceModel:
         texts = [text.decode(errors="replace").removeprefix(self._added_prefix) for text in joined]
         return pc.if_else(ids.is_valid(), pa.array(texts, pa.string()), None)
 
+    def _around_symbols(self, word: str) -> Iterator[str]:
+        for place, part in enumerate(self._symbol.split(word)):
+            yield from [part] if place % 2 else self.segmenter.segment(part)
+
     def _encode_word(self, word: str) -> list[int]:
         ids = []
-        for piece in self.segmenter.segment(word):
+        for piece in self._around_symbols(word) if self._symbol else self.segmenter.segment(word):
             if piece in self._ids:
                 ids.append(self._ids[piece])
             elif self._byte_ids:
@@ -116,8 +141,8 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """Add the ``ids`` of each ``text``, their count ``n_tokens``, and ``round_trip``.
 
     That tells whether decoding gives the text back. It does unless the model normalises the text
-    or lacks byte pieces, which makes each unknown character one unknown id, or the text holds the
-    space mark itself. Among paths of equal score, the longer last piece wins.
+    or lacks byte pieces, which makes each run of unknown characters one unknown id, or the text
+    holds the space mark itself. Among paths of equal score, the longer last piece wins.
 
     Every row comes back, repeated rows alike, with its other columns unless they bear an added
     name. Null and empty texts have no ids. Texts of any length are encoded whole. An empty table

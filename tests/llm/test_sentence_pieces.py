@@ -29,7 +29,7 @@ def model():
     return PieceModel(read_vocabulary(PIECE_MODEL))
 
 
-def model_file(scores, model_type):
+def model_file(scores, model_type, symbols=()):
     def field(number, content):
         return bytes([number << 3 | 2, len(content)]) + content
 
@@ -38,6 +38,7 @@ def model_file(scores, model_type):
         field(1, field(1, piece.encode()) + b"\x15" + struct.pack("<f", score))
         for piece, score in scores.items()
     ]
+    pieces += [field(1, field(1, symbol.encode()) + b"\x18\x04") for symbol in symbols]
     return b"".join([unknown, *pieces, field(2, bytes([0x18, model_type]))])
 
 
@@ -66,6 +67,26 @@ def test_random_vocabularies_agree_with_the_library(model_type):
         assert PieceModel(content).encode(pa.array(texts)).to_pylist() == expected
 
 
+@pytest.mark.parametrize("model_type", [UNIGRAM, BPE])
+def test_a_run_of_unknown_characters_is_one_id_within_each_text(model_type):
+    content = model_file({"a": -1.0, "b": -2.0, "ab": -1.5, "▁": -3.0}, model_type)
+    library, model = SentencePieceProcessor(model_proto=content), PieceModel(content)
+    for texts in (["axyzb", "xx", "", "x", "x x", "ab霧霧"], [""]):
+        assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
+@pytest.mark.parametrize("model_type", [UNIGRAM, BPE])
+def test_user_defined_pieces_agree_with_the_library(model_type):
+    draw, symbols = random.Random(model_type), ["<t>", "<t>>", "aba", "(é|"]
+    for _ in range(40):
+        pieces = [*"ab▁<>", *("".join(draw.choices("ab<", k=2 + n % 3)) for n in range(25))]
+        scores = {piece: -draw.uniform(0.1, 8) for piece in pieces if piece not in symbols}
+        content = model_file(scores, model_type, symbols)
+        texts = ["".join(draw.choices([*"aabb <>t", *symbols], k=100)), "<t>", "<t><t>>>"]
+        expected = SentencePieceProcessor(model_proto=content).encode(texts)
+        assert PieceModel(content).encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_pieces_are_committed_while_the_text_still_arrives(model):
     text, read, committed = prose(1, 3000).replace(" ", ""), [], 0
 
