@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.sources.files import Location
+from storelens.sources.tuning import WRITE_SETTINGS, file_options, session_defaults
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -40,11 +41,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return location.path
 
 
-def _stored(rows: DataFrame, owner: ExitStack) -> DataFrame:
+def _stored(rows: DataFrame, owner: ExitStack, **options: str) -> DataFrame:
     location = _new_location(rows.sparkSession)
     owner.callback(location.make_temporary_folder())
     path = f"{location.path}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -57,6 +58,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _stored(rows, _scope.get() or ExitStack())
 
 
+def materialize_compact(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for a whole feed with its lineage: it is written as a lake's is."""
+    with session_defaults(rows.sparkSession, WRITE_SETTINGS):
+        return _stored(rows, _scope.get() or ExitStack(), **file_options("parquet"))
+
+
 class Succession:
     """Scratch tables of which each is made from the one before, and then takes its place."""
 
