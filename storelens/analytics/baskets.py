@@ -10,6 +10,7 @@ from storelens.operators.dedup import top_per_key
 from storelens.operators.joins import lookup
 from storelens.operators.ranking import cumulative_counts, percentile_of
 from storelens.operators.runs import overlapping_slots
+from storelens.sources.scratch import materialize
 
 
 def size_profile(bills: DataFrame, large: int = 9) -> DataFrame:
@@ -72,14 +73,35 @@ def amount_outliers(bills: DataFrame, spreads: int = 3) -> DataFrame:
     )
 
 
+def _lowest_hashes(bills: DataFrame, per_store: int) -> DataFrame:
+    """At least the ``per_store`` lowest bills of each store, with the number of ``store_bills``.
+
+    Hashes are spread evenly, so a store's size tells below which bound twice that many should lie.
+    A store that turns out to have too few there keeps all of its bills.
+    """
+
+    def within(bounds: DataFrame) -> DataFrame:
+        below = F.coalesce(F.col("_row_hash") < F.col("bound"), F.lit(True))
+        return lookup(bills, bounds, ["store_id"], "inner").where(below)
+
+    sizes = materialize(bills.groupBy("store_id").agg(F.count("*").alias("store_bills")))
+    share = 2 * per_store / F.col("store_bills")
+    bound = F.when(share < 1, F.lpad(F.lower(F.hex(F.floor(share * 16**12))), 12, "0"))
+    found = within(sizes.withColumn("bound", bound)).groupBy("store_id").count()
+    enough = (F.col("count") >= per_store).alias("enough")
+    checked = materialize(sizes.join(found, "store_id", "left").select(*sizes.columns, enough))
+    return within(checked.withColumn("bound", F.when(F.col("enough"), bound)))
+
+
 def audit_sample(bills: DataFrame, per_store: int = 20) -> DataFrame:
-    """A repeatable sample per store, drawn by row hash, with weights that scale it up."""
-    sizes = bills.groupBy("store_id").agg(F.count("*").alias("store_bills"))
-    drawn = top_per_key(bills, ["store_id"], ["_row_hash", "bill_id"], per_store)
+    """A repeatable sample per store, drawn by row hash, with weights that scale it up.
+
+    ``bills`` is read several times, so pass a stored table.
+    """
+    candidates = _lowest_hashes(bills.select(*schemas.BILL, "_row_hash"), per_store)
+    drawn = top_per_key(candidates, ["store_id"], ["_row_hash", "bill_id"], per_store)
     weight = F.col("store_bills") / F.least("store_bills", F.lit(per_store))
-    return drawn.join(sizes, "store_id").select(
-        *schemas.BILL, "_row_hash", "store_bills", weight.alias("weight")
-    )
+    return drawn.select(*schemas.BILL, "_row_hash", "store_bills", weight.alias("weight"))
 
 
 def checkout_peaks(bills: DataFrame, span_minutes: int = 15) -> DataFrame:

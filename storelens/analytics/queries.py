@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storelens import schemas
 from storelens.analytics import answers, baskets, refits, segments, sketches, stores, trends
 from storelens.sources.lake import open_lake
-from storelens.sources.scratch import materialize
+from storelens.sources.scratch import materialize, materialize_compact
 from storelens.views import Chain
 
 
@@ -130,8 +130,8 @@ def bill_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bill_audit_sample(spark: SparkSession, data_dir: str, per_store: int = 20) -> DataFrame:
     """Draw a repeatable, weighted sample of each store's bills for a manual audit."""
-    bills = Chain(spark, data_dir).silver_bills()
-    return baskets.audit_sample(materialize(bills.select(*schemas.BILL, "_row_hash")), per_store)
+    bills = Chain(spark, data_dir).silver_bills().select(*schemas.BILL, "_row_hash")
+    return baskets.audit_sample(materialize_compact(bills), per_store)
 
 
 def peak_checkout_load(spark: SparkSession, data_dir: str, span_minutes: int = 15) -> DataFrame:
