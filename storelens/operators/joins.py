@@ -18,11 +18,12 @@ def lookup(
     There is no broadcast hint: Spark broadcasts ``table`` while it is under the size threshold.
     Beyond that, adaptive execution splits the hot keys of ``rows``, but only if the join owns
     both of its shuffles. It leaves the skew alone when a neighbouring aggregate on the same keys
-    shares one. Joining on a hash as well as on the keys keeps the shuffles apart.
+    shares one. Joining on a hash as well as on the keys keeps the shuffles apart. It doesn't
+    compress, so it is a short one.
 
     The result has the columns of ``rows``, then the other columns of ``table``.
     """
-    join_keys = {"_key_hash": F.xxhash64(*keys)}
+    join_keys = {"_key_hash": F.hash(*keys)}
     if nulls_match:
         join_keys["_key"] = F.struct(*keys)
         right, on = table.withColumns(join_keys).drop(*keys), [*join_keys]
