@@ -15,6 +15,7 @@ from storelens.quality.checks import CheckFailed, ExpectedCounts
 from storelens.rules import TRADING_HOURS, Period, TradingHours
 from storelens.session import build_session
 from storelens.sources.lake import Lake
+from storelens.sources.tuning import file_options
 from storelens.upkeep.compaction import TARGET_BYTES, HourlyBronze
 from storelens.upkeep.migration import migrate
 from storelens.upkeep.reports import SOURCES, store_reports
@@ -99,7 +100,7 @@ def _run(options: Options) -> None:
         raise SystemExit(f"{options.query} takes no {', '.join(sorted(unknown))}")
     rows = query(build_session(), options.data, **given)
     if options.output:
-        rows.write.parquet(options.output)
+        rows.write.options(**file_options("parquet")).parquet(options.output)
     else:
         rows.show(truncate=40)
 

@@ -1,5 +1,7 @@
 """The command line."""
 
+from datetime import datetime
+
 import pytest
 
 from storelens.catalog import all_queries
@@ -7,7 +9,7 @@ from storelens.cli import main
 from storelens.plans import tables
 from storelens.plans.bronze import FEEDS, land_feeds
 from storelens.views import Chain
-from tests.comparing import assert_same_rows, defined
+from tests.comparing import assert_same_rows, data_files, defined
 
 
 def test_list_describes_every_query(capsys):
@@ -23,6 +25,19 @@ def test_run_keeps_a_jobs_tables_and_writes_its_result(spark, lake, small_dir):
     assert_same_rows(lake.read("result"), defined("footfall_quarantine", small_dir))
 
 
+def test_a_written_result_is_smaller_than_the_text_of_its_hashes(lake, chain_of):
+    # These bills are made up for the test.
+    sold = datetime(2024, 3, 4, 10)
+    bills = [(f"T1-{number}", "A", str(sold), "1", "9.99", sold) for number in range(5_000)]
+    feeds = chain_of(raw_bills=bills).data_dir
+    places = ["--data", feeds, "--root", lake.root, "--output", lake.path("result")]
+    assert main(["run", "bronze_ingest", *places]) == 0
+    lineage = lake.read("result").drop("feed")
+    assert lineage.count() == 5_000
+    assert_same_rows(lineage, lake.read(tables.BRONZE_BILLS).select(*lineage.columns))
+    assert sum(file.stat().st_size for file in data_files(lake.path("result"))) < 40 * 5_000
+
+
 def test_a_failed_strict_check_sets_the_exit_status(spark, lake, empty_dir, caplog):
     chain = Chain(spark, empty_dir)
     land_feeds({feed: chain.feed(f"raw_{feed}") for feed in FEEDS}, lake.path("in"))
